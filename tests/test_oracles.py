@@ -35,3 +35,44 @@ CASES = [
 def test_matches_sql(spark, job, sql, folder, request):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), root, sql)
+
+
+from relevo.plans import feature_jobs as fj
+
+FEATURE_CASES = [
+    (fj.token_stats, fj.TOKEN_STATS_SQL),
+    (fj.digit_stats, fj.DIGIT_STATS_SQL),
+    (fj.overlap, fj.OVERLAP_SQL),
+    (fj.query_overlap_ratios, fj.QUERY_OVERLAP_RATIOS_SQL),
+    (fj.position_stats, fj.POSITION_STATS_SQL),
+    (fj.set_similarity, fj.SET_SIMILARITY_SQL),
+    (fj.phrase_count, fj.PHRASE_COUNT_SQL),
+    (fj.basic_pair_features, fj.BASIC_PAIR_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FEATURE_CASES, ids=[c[0].__name__ for c in FEATURE_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_features_match_sql(spark, job, sql, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(job(spark, root), root, sql)
+
+
+from relevo.plans import label_jobs as lj
+
+LABEL_CASES = [
+    (lj.grade_labels, lj.GRADE_LABELS_SQL),
+    (lj.encode_first_seen, lj.ENCODE_FIRST_SEEN_SQL),
+    (lj.expand_queries, lj.EXPAND_QUERIES_SQL),
+    (lj.holdout_split, lj.HOLDOUT_SPLIT_SQL),
+    (lj.clip_predictions, lj.CLIP_PREDICTIONS_SQL),
+    (lj.rmse_report, lj.RMSE_REPORT_SQL),
+    (lj.mean_baseline_submission, lj.MEAN_BASELINE_SUBMISSION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LABEL_CASES, ids=[c[0].__name__ for c in LABEL_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_labels_match_sql(spark, job, sql, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(job(spark, root), root, sql)
