@@ -1,5 +1,6 @@
 """Compare a Spark result with the same query written in SQL for DuckDB."""
 
+import datetime
 import glob
 import math
 import os
@@ -28,8 +29,11 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     try:
         if pd.isna(v):
             return None

@@ -76,3 +76,26 @@ LABEL_CASES = [
 def test_labels_match_sql(spark, job, sql, folder, request):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), root, sql)
+
+
+from relevo.plans import judgment_jobs as jj
+from relevo.streaming import judgments as sj
+
+JUDGMENT_CASES = [
+    (jj.rater_agreement, jj.RATER_AGREEMENT_SQL),
+    (jj.rater_bias, jj.RATER_BIAS_SQL),
+    (jj.late_arrival_report, jj.LATE_ARRIVAL_REPORT_SQL),
+    (jj.relabel_drift, jj.RELABEL_DRIFT_SQL),
+    (jj.upsert_relevance_labels, jj.UPSERT_RELEVANCE_LABELS_SQL),
+    (sj.stream_judgment_means, jj.STREAM_JUDGMENT_MEANS_SQL),
+    (sj.judgments_hourly_windows, jj.JUDGMENTS_HOURLY_WINDOWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", JUDGMENT_CASES, ids=[c[0].__name__ for c in JUDGMENT_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_judgments_match_sql(spark, job, sql, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(job(spark, root), root, sql)
+    # A second run resumes from stored state and must give the same rows.
+    assert_same(job(spark, root), root, sql)
