@@ -69,7 +69,7 @@ def with_field_tokens(df: DataFrame, fields: dict) -> DataFrame:
     )
 
 
-def basic_features(pairs: DataFrame) -> DataFrame:
+def basic_features(pairs: DataFrame, keep=()) -> DataFrame:
     """The compact, fully defined feature row of a pair.
 
     q_len, t_len: token counts; overlap: query positions whose token is in
@@ -79,14 +79,14 @@ def basic_features(pairs: DataFrame) -> DataFrame:
     lower-cased phrase.
     """
     staged = pairs.select(
-        "id", "split",
+        "id", "split", *keep,
         tx.ws_tokens("search_term").alias("qt"),
         tx.ws_tokens("product_title").alias("tt"),
         F.length(tx.strip_ws(F.lower(tx.empty_if_null("search_term")))).alias("q_chars"),
     )
     overlap = tx.count_in("qt", "tt")
     return staged.select(
-        "id", "split",
+        "id", "split", *keep,
         F.size("qt").alias("q_len"),
         F.size("tt").alias("t_len"),
         overlap.alias("overlap"),

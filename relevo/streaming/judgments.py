@@ -34,11 +34,11 @@ def source_key(root: str) -> str:
 
 
 def _paths(spark: SparkSession, root: str, name: str):
+    """Output folder and checkpoint folder of one stream; both live in the
+    store so an output never meets another output's checkpoint."""
+    shared_dir(spark)
     key = source_key(root)
-    return (
-        table_path(spark, f"streams/{key}/{name}"),
-        shared_dir(spark) + f"/relevo-streams/{key}/{name}",
-    )
+    return table_path(spark, f"streams/{key}/{name}"), table_path(spark, f"streams/{key}/_checkpoints/{name}")
 
 
 def judgment_stream(spark: SparkSession, root: str) -> DataFrame:
