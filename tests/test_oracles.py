@@ -99,3 +99,19 @@ def test_judgments_match_sql(spark, job, sql, folder, request):
     assert_same(job(spark, root), root, sql)
     # A second run resumes from stored state and must give the same rows.
     assert_same(job(spark, root), root, sql)
+
+
+from relevo.plans import vector_jobs as vj
+
+VECTOR_CASES = [
+    (vj.tfidf_weights, vj.TFIDF_WEIGHTS_SQL),
+    (vj.tfidf_cosine, vj.TFIDF_COSINE_SQL),
+    (vj.centroid_similarity, vj.CENTROID_SIMILARITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", VECTOR_CASES, ids=[c[0].__name__ for c in VECTOR_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_vectors_match_sql(spark, job, sql, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(job(spark, root), root, sql)
