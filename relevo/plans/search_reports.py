@@ -154,3 +154,51 @@ SELECT f.phrase, f.replacement, count(*) AS pairs, count(*) FILTER (WHERE p.spli
 FROM {PAIRS_SQL} p JOIN spelling_fixes f ON p.search_term = f.phrase
 GROUP BY f.phrase, f.replacement
 """
+
+
+def approx_top_search_terms(spark: SparkSession, root: str, k: int = 100, counters: int = 2000) -> DataFrame:
+    """The frequent phrases from one pass with bounded memory per task.
+
+    Misra-Gries counters undercount by at most N / (counters + 1), N the
+    pairs with a phrase.  A phrase is reported when its estimate exceeds
+    N / 100 minus that bound: every phrase above N / 100 is then kept, and
+    none below N / 200 can reach it.  At most ``k`` rows, largest first.
+    """
+    from relevo.operators.sketches import frequent_items
+
+    terms = Tables(spark, root).pairs.select(search_key("search_term").alias("term"))
+    cands = frequent_items(terms, "term", counters).cache()
+    n = terms.filter(F.col("term").isNotNull()).count()
+    bar = n / 100.0 - n / (counters + 1.0)
+    out = (
+        cands.filter(F.col("estimate") > F.lit(bar))
+        .orderBy(F.col("estimate").desc(), F.col("item").asc())
+        .limit(k)
+        .select(F.col("item").alias("term"), F.col("estimate").alias("pairs_estimate"))
+    )
+    return out
+
+
+def approx_distinct_queries_per_product(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
+    """Approximate count of distinct phrases per product from mergeable
+    HyperLogLog sketches (partial per task, merged per product)."""
+    from relevo.operators.sketches import distinct_estimate
+
+    terms = Tables(spark, root).pairs.select("product_uid", search_key("search_term").alias("term"))
+    return (
+        terms.filter(F.col("term").isNotNull())
+        .groupBy("product_uid")
+        .agg(distinct_estimate(F.col("term"), lg_k).cast("long").alias("terms_estimate"))
+    )
+
+
+def approx_relevance_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Per product, the count and approximate quartiles of valid relevance,
+    each an actual label value, from bounded Greenwald-Khanna summaries."""
+    from relevo.operators.sketches import quantiles
+
+    rows = Tables(spark, root).training.select("product_uid", "relevance")
+    agg = rows.groupBy("product_uid").agg(
+        F.count(F.lit(1)).alias("n"), quantiles(F.col("relevance"), accuracy=accuracy).alias("q")
+    )
+    return agg.select("product_uid", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
