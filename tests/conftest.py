@@ -29,8 +29,8 @@ def spark():
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.conf.set("relevo.store.dir", scratch + "/store")
     session.sparkContext.setLogLevel("ERROR")
     yield session
