@@ -24,21 +24,26 @@ def _shrink(counts: pd.Series, k: int) -> pd.Series:
 
 
 def frequent_items(df: DataFrame, col: str, counters: int = 2000) -> DataFrame:
-    """(item, estimate) candidates for the frequent items of ``col``.
+    """(item, estimate) candidates for the frequent items of ``col``, plus
+    one row with a null item whose estimate is N, the exact number of
+    non-null items, all from one pass.
 
     Each task folds its Arrow batches into at most ``counters`` Misra-Gries
-    counters; the per-task summaries are then added up by item.  An estimate
-    never exceeds the true count and falls short of it by at most
-    N / (counters + 1), N the number of non-null items.
+    counters and counts its items; the per-task summaries are then added up
+    by item.  An estimate never exceeds the true count and falls short of
+    it by at most N / (counters + 1).
     """
     k = counters
 
     def summarise(batches):
         counts = pd.Series(dtype="int64")
+        total = 0
         for pdf in batches:
             vc = pdf[col].dropna().value_counts()
+            total += int(vc.sum())
             counts = _shrink(counts.add(vc, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": counts.index.astype(str), "estimate": counts.values.astype("int64")})
+        items = [str(x) for x in counts.index] + [None]
+        yield pd.DataFrame({"item": items, "estimate": list(counts.values.astype("int64")) + [total]})
 
     parts = df.select(col).filter(F.col(col).isNotNull()).mapInPandas(summarise, "item string, estimate bigint")
     return parts.groupBy("item").agg(F.sum("estimate").alias("estimate"))

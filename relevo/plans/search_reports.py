@@ -167,11 +167,13 @@ def approx_top_search_terms(spark: SparkSession, root: str, k: int = 100, counte
     from relevo.operators.sketches import frequent_items
 
     terms = Tables(spark, root).pairs.select(search_key("search_term").alias("term"))
+    # The merged summaries hold at most counters rows per task; caching them
+    # lets N (the row with a null item) and the report share one read.
     cands = frequent_items(terms, "term", counters).cache()
-    n = terms.filter(F.col("term").isNotNull()).count()
+    n = (cands.filter(F.col("item").isNull()).select("estimate").first() or [0])[0] or 0
     bar = n / 100.0 - n / (counters + 1.0)
     out = (
-        cands.filter(F.col("estimate") > F.lit(bar))
+        cands.filter(F.col("item").isNotNull() & (F.col("estimate") > F.lit(bar)))
         .orderBy(F.col("estimate").desc(), F.col("item").asc())
         .limit(k)
         .select(F.col("item").alias("term"), F.col("estimate").alias("pairs_estimate"))

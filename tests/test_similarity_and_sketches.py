@@ -72,7 +72,9 @@ def test_frequent_items_tiny_counters(spark):
 
     vals = ["a"] * 50 + ["b"] * 30 + [f"z{i}" for i in range(40)]
     df = spark.createDataFrame([(v,) for v in vals], "x string").repartition(4)
-    est = {r.item: r.estimate for r in frequent_items(df, "x", counters=3).collect()}
+    rows = frequent_items(df, "x", counters=3).collect()
+    assert [r.estimate for r in rows if r.item is None] == [len(vals)]
+    est = {r.item: r.estimate for r in rows if r.item is not None}
     n = len(vals)
     assert est["a"] <= 50 and est["a"] >= 50 - 4 * n / 4
     assert all(v <= vals.count(k) for k, v in est.items())
