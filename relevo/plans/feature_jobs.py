@@ -17,6 +17,7 @@ from relevo.operators import catalog
 from relevo.operators import pair_features as pf
 from relevo.plans.search_reports import PAIRS_SQL
 from relevo.plans.text_jobs import _duck_ngrams, segment_words
+from relevo.operators.joins import skew_join
 from relevo.sources.tables import Tables
 
 
@@ -25,8 +26,13 @@ def _fields(spark, root, with_description: bool) -> DataFrame:
     pairs = t.pairs.select("id", "split", "product_uid", "search_term", "product_title")
     if not with_description:
         return pf.with_field_tokens(pairs, {"q": "search_term", "t": "product_title"})
-    enriched = catalog.enrich_pairs(pairs, t.descriptions, t.attributes)
-    return pf.with_field_tokens(enriched, {"q": "search_term", "t": "product_title", "d": "description"})
+    # A description's n-grams are built once per product, then joined to its
+    # pairs (salting the hot products), instead of once per pair.
+    products = pf.with_field_tokens(catalog.product_descriptions(t.descriptions), {"d": "description"})
+    with_d = skew_join(pairs, products.drop("description"), "product_uid", "left")
+    empty = F.array().cast("array<string>")
+    with_d = with_d.withColumns({f"d{n}": F.coalesce(f"d{n}", empty) for n in (1, 2, 3)})
+    return pf.with_field_tokens(with_d, {"q": "search_term", "t": "product_title"})
 
 
 # ---- SQL pieces for DuckDB -------------------------------------------------
