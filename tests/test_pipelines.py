@@ -55,3 +55,18 @@ def test_nmf_beats_rank_one(spark):
     hm = {r.term: r.h for r in h.collect()}
     approx = np.array([[sum(a * b for a, b in zip(wm[i], hm[f"t{j}"])) for j in range(9)] for i in range(12)])
     assert np.linalg.norm(x - approx) / np.linalg.norm(x) == pytest.approx(err, abs=1e-6)
+
+
+def test_feature_families_reuse_and_refresh(spark, sf0001):
+    from relevo.plans import pipeline_jobs as plj
+
+    fams = ["set_similarity", "strings"]
+    first = {r.family: r.recomputed for r in plj.refresh_feature_families(spark, sf0001, families=fams).collect()}
+    again = {r.family: r.recomputed for r in plj.refresh_feature_families(spark, sf0001, families=fams).collect()}
+    named = {r.family: r.recomputed for r in plj.refresh_feature_families(
+        spark, sf0001, refresh=("strings",), families=fams).collect()}
+    assert again == {"set_similarity": False, "strings": False}
+    assert named == {"set_similarity": False, "strings": True}
+    assert set(first) == set(fams)
+    matrix = plj.generate_feature_matrix(spark, sf0001, families=fams)
+    assert matrix.count() == matrix.select("id").distinct().count()
