@@ -72,12 +72,8 @@ def _measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     white = _bytes_in(words, b" \t\n\x0b\x0c\r")
     counts, word_chars = words.counts, chars - white
 
-    breaks = np.flatnonzero(words.data == 10)  # each text ends with one
-    begins = np.concatenate([[0], breaks[:-1] + 1])
-    filled = np.searchsorted(words.starts, breaks) > np.searchsorted(words.starts, begins)
-    begins, breaks = begins[filled], breaks[filled]
-    line_owner = np.searchsorted(words.offsets, begins, side="right") - 1
-    lines = words.hashes_between(begins, breaks)
+    begins, ends, line_owner = words.lines()
+    lines = words.hashes_between(begins, ends)
     salted = lambda h, who: mix(h + who.astype(np.uint64))
     distinct = lambda h, who: np.bincount(who[np.unique(salted(h, who), return_index=True)[1]], minlength=n)
     n_lines = np.bincount(line_owner, minlength=n)

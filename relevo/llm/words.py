@@ -93,6 +93,14 @@ class Words:
         """Hashes of stretches of bytes."""
         return span_hashes(_BYTE_VALUES[self.data], starts, ends, _BYTE_STEP)
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Begin, end and text of each line that has a word."""
+        ends = np.flatnonzero(self.data == 10)  # each text ends with one
+        begins = np.concatenate([[0], ends[:-1] + 1])
+        filled = np.searchsorted(self.starts, ends) > np.searchsorted(self.starts, begins)
+        begins, ends = begins[filled], ends[filled]
+        return begins, ends, np.searchsorted(self.offsets, begins, side="right") - 1
+
     def whole_runs(self, size: int) -> np.ndarray:
         """True for each run of ``size`` words that lies within one text."""
         n = max(0, len(self.starts) - size + 1)
