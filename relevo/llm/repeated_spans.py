@@ -74,7 +74,7 @@ def sketch_repeats(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in chunks(encoded(batch.column(0)), 16 << 20):
+            for _, texts in chunks(encoded(batch.column(0))):
                 anchors, times = np.unique(Windows(texts, size).chosen(), return_counts=True)
                 cells = np.sort(_cells(np.repeat(anchors, np.minimum(times, 2))).ravel())
                 slices = (cells >> np.uint64(_IN_SLICE)).astype(np.int64)
