@@ -30,7 +30,7 @@ from relevo.session import shared_dir
 
 END_ID = 0
 #: Encoded words that are remembered, at most, and their length.
-MEMORY, LONGEST = 1_000_000, 64
+MEMORY, LONGEST = 500_000, 32
 #: A space before a visible character always starts a new piece of the
 #: pre-tokenizer, so texts can be encoded word by word.
 WORD_BREAK = re.compile(r" (?=\S)")
