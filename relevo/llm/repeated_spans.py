@@ -27,15 +27,12 @@ from pyspark.sql import functions as F
 
 from relevo.llm.rows import row_key
 from relevo.llm.words import Words, chunks, encoded, find_words, mix, run_hashes, sliding
-from relevo.session import shared_dir
 
 #: Cells of the sketch, as a power of two, in ROWS rows; it takes a bit for each.
 CELLS = 28
 ROWS = 2
 #: The sketch is merged in so many slices.
 SLICES = 256
-#: Exceptions up to this many are sent to every executor, about 16 bytes each.
-SMALL = 2_000_000
 
 _IN_SLICE = CELLS - SLICES.bit_length() + 1
 
@@ -143,11 +140,8 @@ def drop_repeated_spans(docs: DataFrame, size: int = 35) -> DataFrame:
 
     Copies of a whole row are occurrences like any other.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    sketch = spark.sparkContext.broadcast(sketch_repeats(docs, size))
-    single = _single_windows(docs, size, sketch).groupBy("row").agg(F.collect_list("at").alias("single")).checkpoint()
-    n_single = single.agg(F.sum(F.size("single") + 4)).first()[0] or 0
+    sketch = docs.sparkSession.sparkContext.broadcast(sketch_repeats(docs, size))
+    single = _single_windows(docs, size, sketch).groupBy("row").agg(F.collect_list("at").alias("single"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +169,5 @@ def drop_repeated_spans(docs: DataFrame, size: int = 35) -> DataFrame:
                     names=["doc_id", "text", "n_words", "n_removed"],
                 )
 
-    side = F.broadcast(single) if n_single <= SMALL else single
-    rows = docs.select("doc_id", "text", row_key().alias("row")).join(side, "row", "left").select("doc_id", "text", "single")
+    rows = docs.select("doc_id", "text", row_key().alias("row")).join(single, "row", "left").select("doc_id", "text", "single")
     return rows.mapInArrow(cut, f"doc_id {id_type}, text string, n_words long, n_removed long")
