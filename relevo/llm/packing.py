@@ -20,17 +20,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from relevo.llm.vocabulary import Vocabulary
 from relevo.session import shared_dir
 
 END_ID = 0
 #: Encoded words that are remembered, at most, and their length.
-MEMORY, LONGEST = 500_000, 32
+MEMORY, LONGEST = 200_000, 32
 #: A space before a visible character always starts a new piece of the
 #: pre-tokenizer, so texts can be encoded word by word.
 WORD_BREAK = re.compile(r" (?=\S)")
@@ -139,23 +137,9 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     change between the count and its use.  The names ``_part`` and ``_nth`` are
     taken for that time.
     """
-    schema = StructType([*pieces.schema.fields, StructField("_part", LongType()), StructField("_nth", LongType())])
-    at = pieces.columns.index("length")
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
-        for batch in batches:
-            length = batch.column(at).to_numpy()
-            order = np.argsort(length, kind="stable")
-            ordered = length[order]
-            nth = np.empty(len(length), dtype=np.int64)
-            nth[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
-            seen += np.bincount(length, minlength=size + 1)
-            added = [pa.array(np.full(len(length), part, dtype=np.int64)), pa.array(nth)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=schema.names)
-
     shared_dir(pieces.sparkSession)
-    numbered = pieces.mapInArrow(number, schema).checkpoint()
+    part, order = F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_nth")
+    numbered = pieces.select("*", part, order).checkpoint()
     counts = numbered.groupBy("length", "_part").agg(F.count("*").alias("_rows"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_rows").alias("n")).collect()}
     slots = _slots(plan_packs(histogram, size))
@@ -173,6 +157,7 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
             sequence[mine], offset[mine] = begin[run] + ranks[mine] - first[run], start[run]
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], names=["sequence_id", "offset"])
 
-    ranked = numbered.join(firsts, ["length", "_part"])
+    nth = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_nth")) - 1
+    ranked = numbered.withColumn("_nth", nth).join(firsts, ["length", "_part"])
     placed = ranked.withColumn("_slot", place("length", F.col("_first") + F.col("_nth")))
     return placed.select(*pieces.columns, "_slot.*")

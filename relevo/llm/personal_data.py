@@ -35,7 +35,7 @@ FIT_ROWS = 3000
 #: Words on each side of a word with a digit or "@" that the chain sees.
 AROUND = 2
 #: Probability that the chain needs to add a span.
-SURE = 0.9
+SURE = 0.6
 TELLING = re.compile(r"[0-9@]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: What a word may look like; each is a feature of it and of its neighbours.

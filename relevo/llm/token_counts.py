@@ -19,7 +19,7 @@ from relevo.llm.vocabulary import PIECES, Vocabulary
 
 CUT = regex.compile(PIECES)
 #: Merged pieces that are remembered, at most, and their length.
-MEMORY, LONGEST = 500_000, 32
+MEMORY, LONGEST = 200_000, 32
 
 
 def whole_tokens(vocabulary: Vocabulary) -> list[str]:

@@ -83,22 +83,22 @@ def grammar() -> Machine:
 def _beginnings(texts: list[bytes], labels: np.ndarray) -> list[bytes]:
     """Word beginnings that mark toxic texts.  Copies of a text count once, by
     the smallest hash of their word triples."""
+    begun = lambda words: {w[:k] for w in words for k in range(SHORT, min(len(w), LONG) + 1)}
+    toxic = [text.translate(FOLD).split() for text, label in zip(texts, labels) if label]
+    times: Counter = Counter()
+    for words in toxic:
+        times.update(begun(set(words)))
+    frequent = {start for start, n in times.items() if n >= SUPPORT}
     families: dict[bytes, set[int]] = defaultdict(set)
-    clean: Counter = Counter()
-    n_toxic, n_clean = set(), 0
-    for text, toxic in zip(texts, labels):
-        words = text.translate(FOLD).split()
-        if toxic:
-            family = min((crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))), default=0)
-            n_toxic.add(family)
-        else:
-            n_clean += 1
-        found = {w[:k] for w in set(words) for k in range(SHORT, min(len(w), LONG) + 1)}
-        if toxic:
-            for start in found:
-                families[start].add(family)
-        else:
-            clean.update(found)
+    n_toxic, n_clean, clean = set(), len(texts) - len(toxic), Counter()
+    for words in toxic:
+        family = min((crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))), default=0)
+        n_toxic.add(family)
+        for start in begun(set(words)) & frequent:
+            families[start].add(family)
+    for text, label in zip(texts, labels):
+        if not label:
+            clean.update(begun(set(text.translate(FOLD).split())) & frequent)
     rate = lambda start: (len(families[start]) / max(1, len(n_toxic))) / ((clean[start] + 0.5) / max(1, n_clean))
     strong = {s for s in families if len(families[s]) >= SUPPORT and rate(s) >= RATIO}
     chosen = []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cached_property
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -29,20 +30,26 @@ def byte_letters() -> dict[str, int]:
 
 class Vocabulary:
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        if json.loads(self.tokenizer.to_str())["pre_tokenizer"]["type"] != "ByteLevel":
+        self.path = path
+        tokenizer = Tokenizer.from_file(path)
+        if json.loads(tokenizer.to_str())["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError(f"{path} is not a byte-level vocabulary")
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         letters = byte_letters()
         self.entries = {
             bytes(letters[c] for c in entry): i
-            for entry, i in self.tokenizer.get_vocab().items()
+            for entry, i in tokenizer.get_vocab().items()
             if entry not in self.special
         }
         self.merge = tiktoken.Encoding(
             "vocabulary", pat_str=PIECES, mergeable_ranks=self.entries, special_tokens={}
         ).encode_ordinary
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Loaded again when a text needs it: it is large, and few do."""
+        return Tokenizer.from_file(self.path)
+
     def plain(self, text: str) -> bool:
         """Whether ``merge`` is exact for this text and its parts."""
         return not any(s in text for s in self.special) and not UNCLEAR.search(text)

@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Space, tab, newline, vertical tab, form feed and carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 #: Texts are handled in groups of about this many bytes, to bound memory.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _BYTE_STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
