@@ -267,7 +267,7 @@ def _alt(words) -> str:
 
 def unit_rules(word_boundary: bool = True):
     """The ordered (pattern, replacement) list behind :func:`normalize_units`."""
-    tail = "(?![a-z])" if word_boundary else ""
+    tail = r"(?!\p{L})" if word_boundary else ""
     rules = []
     for unit, spellings in UNIT_SPELLINGS:
         if unit == "deg":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relevo.functions.text import strip_ws
 from relevo.operators import catalog
-from relevo.sources.store import write_table
+from relevo.sources.store import named, write_table
 from relevo.sources.tables import Tables, valid_relevance
 
 
@@ -32,11 +32,11 @@ def load_search_pairs(spark: SparkSession, root: str) -> DataFrame:
         .when((rel < 1.0) | (rel > 3.0), F.lit("relevance outside [1, 3]"))
     )
     judged = t.judged.withColumn("reason", reason)
-    write_table(judged.filter(F.col("reason").isNotNull()), "quarantined_labels", key="id")
+    write_table(judged.filter(F.col("reason").isNotNull()), named(root, "quarantined_labels"), key="id")
     cols = ["id", "product_uid", "product_title", "search_term", "relevance", "split"]
     train = judged.filter(F.col("reason").isNull()).withColumn("split", F.lit("train")).select(cols)
     test = t.unjudged.withColumn("relevance", F.lit(None).cast("double")).withColumn("split", F.lit("test"))
-    return write_table(train.unionByName(test.select(cols)), "search_pairs", key="id").select(cols)
+    return write_table(train.unionByName(test.select(cols)), named(root, "search_pairs"), key="id").select(cols)
 
 
 LOAD_SEARCH_PAIRS_SQL = """
@@ -56,7 +56,7 @@ def enrich_pairs(spark: SparkSession, root: str) -> DataFrame:
     pairs = t.pairs.select("id", "product_uid", "search_term", "product_title")
     out = catalog.enrich_pairs(pairs, t.descriptions, t.attributes)
     cols = ["id", "product_uid", "search_term", "product_title", "description", "brand"]
-    return write_table(out.select(cols), "enriched_pairs", key="id").select(cols)
+    return write_table(out.select(cols), named(root, "enriched_pairs"), key="id").select(cols)
 
 
 ENRICH_PAIRS_SQL = """
@@ -136,7 +136,7 @@ def product_catalog_snapshot(spark: SparkSession, root: str) -> DataFrame:
             F.count_distinct("pair_id").alias("pairs"),
         )
     )
-    return write_table(snap, "product_catalog", key="product_uid")
+    return write_table(snap, named(root, "product_catalog"), key="product_uid")
 
 
 PRODUCT_CATALOG_SNAPSHOT_SQL = """

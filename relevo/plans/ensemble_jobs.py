@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relevo.operators import ensemble
 from relevo.operators.design import design
-from relevo.sources.store import write_table
+from relevo.sources.store import named, write_table
 
 
 def stand_in_library() -> dict:
@@ -27,9 +27,9 @@ def select_ensemble(spark: SparkSession, root: str, rounds: int = 1000) -> DataF
     names, g = ensemble.residual_gram(train, stand_in_library())
     record = ensemble.greedy_select(names, g, rounds=rounds)
     rec = spark.createDataFrame(record, "round int, model string, rmse double")
-    write_table(rec, "blend_record")
+    write_table(rec, named(root, "blend_record"))
     weights = ensemble.blend_weights(record)
-    write_table(spark.createDataFrame(sorted(weights.items()), "model string, weight double"), "blend_weights")
+    write_table(spark.createDataFrame(sorted(weights.items()), "model string, weight double"), named(root, "blend_weights"))
     return rec
 
 

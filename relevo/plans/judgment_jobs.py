@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relevo.operators import judgments as jg
 from relevo.session import shared_dir
-from relevo.sources.store import stored_exists, read_stored, write_table
+from relevo.sources.store import named, read_stored, stored_exists, write_table
 from relevo.sources.tables import Tables
 from relevo.streaming.judgments import stream_judgment_means
 
@@ -90,9 +90,10 @@ FROM o JOIN m ON o.id = m.id
 def upsert_relevance_labels(spark: SparkSession, root: str, table: str = "relevance_labels") -> DataFrame:
     """Merge the new rating round into the stored label table by id.
 
-    Pairs with fresh grades take the fresh mean ('new'); others keep their
-    label ('old').  The merge replaces rows by id, so running it again with
-    the same grades leaves the table unchanged.
+    Pairs with fresh grades take the fresh mean ('new'); others keep what an
+    earlier round gave them, or else their label ('old').  The merge replaces
+    rows by id, so running it again with the same grades leaves the table
+    unchanged, and labels that came since are taken up.
     """
     shared_dir(spark)
     t = Tables(spark, root)
@@ -103,22 +104,15 @@ def upsert_relevance_labels(spark: SparkSession, root: str, table: str = "releva
         .select("id", F.col("mean_score").alias("relevance"), F.lit("new").alias("source"),
                 F.col("grades").alias("n_new"))
     )
-    name = f"{table}_{_key(root)}"
+    name = named(root, table)
+    base = t.training.select("id", "relevance", F.lit("old").alias("source"), F.lit(0).cast("long").alias("n_new"))
     if stored_exists(spark, name):
-        base = read_stored(spark, name)
-    else:
-        base = t.training.select("id", "relevance", F.lit("old").alias("source"), F.lit(0).cast("long").alias("n_new"))
+        graded = read_stored(spark, name).where("source = 'new'")
+        base = base.join(graded.select("id"), "id", "left_anti").unionByName(graded)
     merged = base.join(fresh.select("id"), "id", "left_anti").unionByName(fresh)
-    merged = merged.checkpoint(eager=True)
     return write_table(merged, name, key="id")
 
 
-def _key(root: str) -> str:
-    from relevo.streaming.judgments import source_key
-
-    return source_key(root)
-
-
 UPSERT_RELEVANCE_LABELS_SQL = _MEANS_SQL + """,
 k AS (SELECT id FROM judged_pairs UNION SELECT id FROM unjudged_pairs),
 n AS (SELECT m.* FROM m WHERE id IN (SELECT id FROM k))

@@ -15,7 +15,7 @@ from relevo.operators import evaluation as ev
 from relevo.operators import linear
 from relevo.operators import trees
 from relevo.operators.design import FEATURES, design, quality_split, standardize
-from relevo.sources.store import write_table
+from relevo.sources.store import named, write_table
 from relevo.sources.tables import Tables
 
 
@@ -79,18 +79,12 @@ def grid_search(spark: SparkSession, root: str, grid=GRID, folds: int = 2, seed:
     rows = [(float(a), float(np.mean([scores[(a, f)] for f in range(folds)]))) for a in grid]
     best = min(rows, key=lambda r: (r[1], r[0]))[0]
     b, w = linear.ridge(whole, best)
-    spark.createDataFrame([(best, float(b), [float(x) for x in w])], "alpha double, intercept double, weights array<double>") \
-        .write.mode("overwrite").parquet(_model_path(spark, "ridge_best"))
+    fitted = spark.createDataFrame([(best, float(b), [float(x) for x in w])], "alpha double, intercept double, weights array<double>")
+    write_table(fitted, named(root, "ridge_best"))
     out = spark.createDataFrame(rows, "alpha double, cv_rmse double")
     return out.withColumn("best", F.col("alpha") == F.lit(best))
 
 
-def _model_path(spark, name):
-    from relevo.session import table_path
-
-    return table_path(spark, f"models/{name}")
-
-
 def kfold_cv_report(spark: SparkSession, root: str, k: int = 4, alpha: float = 0.5, seed: int = 2016) -> DataFrame:
     """Shuffled k-fold RMSE of ridge on the labelled pairs: one row per fold
     and fold -1 with the plain mean.  Fold models come from subtracting each
@@ -156,7 +150,7 @@ def boosted_trees_early_stop(spark: SparkSession, root: str, rounds: int = 1500,
             since += 1
             if since >= patience:
                 break
-    write_table(spark.createDataFrame(list(enumerate(curve, start=1)), "round int, rmse double"), "early_stop_curve")
+    write_table(spark.createDataFrame(list(enumerate(curve, start=1)), "round int, rmse double"), named(root, "early_stop_curve"))
     chosen = trees.truncated(model, best)
     scored = trees.boosted_prediction(chosen, offset, test)
     return scored.select("id", ev.clip("raw").alias("prediction"), F.lit(best).cast("int").alias("best_round"))

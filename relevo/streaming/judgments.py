@@ -4,9 +4,8 @@ The feed is read as a stream of Parquet files in arrival order.  Two
 stages, each restartable from its own checkpoint:
 
 1. ``deduplicate``: drops repeated deliveries of a judgment.  Copies are
-   whole-row equal, so (judgment_id, received_at) identifies an event and a
-   watermark on received_at lets the dedup state expire.  The output is an
-   exactly-once Parquet file sink.
+   whole-row equal, so an event is compared only with those stored for the
+   same arrival days.  Files may come in any order: nothing expires.
 2. Aggregations over the deduplicated events in update mode.  Each
    micro-batch's changed rows are written to a changelog folder named after
    the batch id; a replayed batch overwrites its own folder, so a restart
@@ -15,23 +14,15 @@ stages, each restartable from its own checkpoint:
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from relevo.operators.judgments import delay_hours
 from relevo.session import shared_dir, table_path
+from relevo.sources.store import source_key
 from relevo.sources.tables import RATER_JUDGMENTS
 
-DEDUP_DELAY = "1 hour"
-
-
-def source_key(root: str) -> str:
-    """Short stable name for an input folder, so streams over different
-    folders keep separate checkpoints and outputs."""
-    return hashlib.md5(root.rstrip("/").encode()).hexdigest()[:10]
-
 
 def _paths(spark: SparkSession, root: str, name: str):
     """Output folder and checkpoint folder of one stream; both live in the
@@ -42,31 +33,41 @@ def _paths(spark: SparkSession, root: str, name: str):
 
 
 def judgment_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The raw feed as a stream: every ``rater_judgments*.parquet`` file in
-    the folder, one file per micro-batch."""
+    """The raw feed as a stream: every ``rater_judgments*.parquet`` file or
+    folder of part files, one file per micro-batch."""
     return (
         spark.readStream.schema(RATER_JUDGMENTS)
         .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", "rater_judgments*.parquet")
-        .parquet(root.rstrip("/"))
+        .parquet(root.rstrip("/") + "/rater_judgments*.parquet")
     )
 
 
 def deduplicate(spark: SparkSession, root: str) -> str:
     """Run the dedup stage to the end of the available input; returns the
-    folder of deduplicated events."""
+    path pattern of the deduplicated events.
+
+    A batch is written to its own folder, by arrival day, without the events
+    that other batches have stored for the days it contains; a replayed batch
+    overwrites its own folder.
+    """
     out, ckpt = _paths(spark, root, "judgments_dedup")
-    stream = (
-        judgment_stream(spark, root)
-        .withWatermark("received_at", DEDUP_DELAY)
-        .dropDuplicates(["judgment_id", "received_at"])
-    )
+    stored = StructType([*RATER_JUDGMENTS.fields, StructField("batch", LongType()), StructField("day", DateType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["judgment_id"]).withColumn("day", F.to_date("received_at"))
+        if batch_id:
+            first, last = batch.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
+            earlier = batch.sparkSession.read.schema(stored).parquet(out)
+            earlier = earlier.where((F.col("batch") != batch_id) & F.col("day").between(F.lit(first), F.lit(last)))
+            fresh = fresh.join(earlier.select("judgment_id"), "judgment_id", "left_anti")
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
+
     query = (
-        stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-        .outputMode("append").trigger(availableNow=True).start()
+        judgment_stream(spark, root).writeStream.foreachBatch(write)
+        .option("checkpointLocation", ckpt).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return out
+    return f"{out}/batch=*/day=*"
 
 
 def _changelog_writer(path: str):

@@ -21,9 +21,9 @@ from relevo.operators import linear
 from relevo.operators import pair_features as pf
 from relevo.operators.design import FEATURES, design
 from relevo.session import table_path
-from relevo.sources.store import stored_exists, write_table
+from relevo.sources.store import read_stored, source_key, stored_exists, write_table
 from relevo.sources.tables import UNJUDGED_PAIRS
-from relevo.streaming.judgments import _paths, source_key
+from relevo.streaming.judgments import _paths
 
 
 def fitted_ridge(spark: SparkSession, root: str, alpha: float = 0.5) -> DataFrame:
@@ -36,17 +36,16 @@ def fitted_ridge(spark: SparkSession, root: str, alpha: float = 0.5) -> DataFram
         b, w = linear.ridge(linear.moments(train, FEATURES, "relevance")[None], alpha)
         rows = [("_intercept", float(b))] + [(c, float(x)) for c, x in zip(FEATURES, w)]
         write_table(spark.createDataFrame(rows, "feature string, weight double"), name)
-    return spark.read.parquet(table_path(spark, name))
+    return read_stored(spark, name)
 
 
 def pair_stream(spark: SparkSession, root: str) -> DataFrame:
     """Unlabelled pairs as a stream: every ``unjudged_pairs*.parquet`` file
-    of the folder, one file per micro-batch."""
+    or folder of part files, one file per micro-batch."""
     return (
         spark.readStream.schema(UNJUDGED_PAIRS)
         .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", "unjudged_pairs*.parquet")
-        .parquet(root.rstrip("/"))
+        .parquet(root.rstrip("/") + "/unjudged_pairs*.parquet")
     )
 
 
@@ -55,13 +54,11 @@ def _batch_writer(spark: SparkSession, name: str, score):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["id"])
-        if stored_exists(spark, name + "/_written"):
+        if batch_id:
             earlier = spark.read.option("basePath", out).parquet(out + "/batch=*").filter(F.col("batch") != batch_id)
             fresh = fresh.join(earlier.select("id"), "id", "left_anti")
         scored = score(fresh.withColumn("split", F.lit("test")))
         scored.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        # Marks that at least one batch folder exists to read back.
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(out + "/_written")
 
     return write
 
