@@ -127,6 +127,9 @@ class Grammar:
 
     def marks(self, texts: list[bytes]) -> np.ndarray:
         """How often each of MARKS is written in each text."""
+        return np.concatenate([np.zeros((0, len(MARKS))), *[self._marks(group) for _, group in chunks(texts)]])
+
+    def _marks(self, texts: list[bytes]) -> np.ndarray:
         words = find_words(texts, FOLD)
         hashes, length = words.hashes(), words.ends - words.starts
         insult = np.zeros(len(hashes), dtype=bool)
@@ -178,7 +181,6 @@ def toxicity_score(text: Column, model: Grammar) -> Column:
     """0 to 1 for each whole text, higher for likelier toxic ones."""
 
     def score(column: pa.Array) -> pa.Array:
-        parts = [model.scores(group) for _, group in chunks(encoded(column))]
-        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+        return pa.array(model.scores(encoded(column)), pa.float64())
 
     return F.arrow_udf(score, "double").asNondeterministic()(text)
