@@ -29,6 +29,11 @@ GROUPS = (b"#*$%&<>@^~=", b"|", b"!?", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"01234567
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of each line with a word, its length in bytes, and how many
     such lines each text has."""
+    parts = [_measure(group) for _, group in chunks(texts)] or [_measure([])]
+    return tuple(np.concatenate(part) for part in zip(*parts))
+
+
+def _measure(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = find_words(texts)
     begins, ends, owner = words.lines()
     first, last = np.searchsorted(words.starts, begins), np.searchsorted(words.starts, ends)
@@ -83,7 +88,6 @@ def quality_score(text: Column, model: LineModel) -> Column:
     """0 to 1 for each whole text, higher for better ones."""
 
     def score(column: pa.Array) -> pa.Array:
-        parts = [model.scores(group) for _, group in chunks(encoded(column))]
-        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+        return pa.array(model.scores(encoded(column)), pa.float64())
 
     return F.arrow_udf(score, "double").asNondeterministic()(text)
