@@ -83,35 +83,3 @@ def clean_column(c, mapping: Column, units_boundary: bool = True) -> Column:
     s = tx.normalize_units(s, units_boundary)
     s = tx.number_words(s)
     return map_words_column(s, mapping)
-
-
-def distinct_clean(df: DataFrame, col: str, mapping: Column, out: str) -> DataFrame:
-    """Clean each distinct value of ``col`` once; returns (col, out)."""
-    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    return values.select(col, clean_column(col, mapping).alias(out))
-
-
-def clean_text(
-    pairs: DataFrame,
-    fixes: DataFrame,
-    word_map: DataFrame,
-    fields=("search_term", "product_title", "description", "brand"),
-) -> DataFrame:
-    """The full cleaning chain on every text field of enriched pairs.
-
-    The phrase dictionary applies to the raw search phrase first; then each
-    field is normalised.  Outputs are named q, t, d and b.
-    """
-    mapping = small_lookup_map(word_map, "word", "replacement")
-    if mapping is None:
-        raise ValueError("the word map is too large to inline; clean fields with map_words instead")
-    names = {"search_term": "q", "product_title": "t", "description": "d", "brand": "b"}
-    fixed = correct_phrases(pairs, "search_term", fixes, out="_q_fixed", flag=None)
-    cols = {names[f]: clean_column("_q_fixed" if f == "search_term" else f, mapping) for f in fields}
-    return fixed.withColumns(cols).drop("_q_fixed")
-
-
-def clean_values(attributes: DataFrame, word_map: DataFrame) -> DataFrame:
-    """Cleaned attribute values, one row per distinct raw value."""
-    mapping = small_lookup_map(word_map, "word", "replacement")
-    return distinct_clean(attributes, "value", mapping, "value_clean")
