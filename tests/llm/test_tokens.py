@@ -1,6 +1,5 @@
 """Token counts and packed sequences against the tokenizer's own library."""
 
-import os
 from collections import Counter, defaultdict
 
 import numpy as np
