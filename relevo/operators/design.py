@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.ml.feature import VectorAssembler
 
 from relevo.operators import pair_features as pf
-from relevo.operators.evaluation import seeded_unit
 from relevo.sources.tables import Tables
 
 FEATURES = list(pf.FEATURE_COLUMNS)
@@ -34,12 +33,6 @@ def assemble(df: DataFrame, cols=None, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(cols or FEATURES), outputCol=out, handleInvalid="error").transform(df)
 
 
-def quality_split(df: DataFrame, share: float = 0.2, seed: int = 7) -> tuple:
-    """(rest, held-out share) by a seeded hash of the id."""
-    u = seeded_unit("id", seed)
-    return df.filter(u >= share), df.filter(u < share)
-
-
 def standardize(df: DataFrame, cols=None, stats_from: DataFrame | None = None) -> DataFrame:
     """z = (x - mean) / population std per column (0 for a constant column).
 

@@ -2,7 +2,7 @@
 
 Training rows are the valid labelled pairs; every job scores the
 unlabelled pairs and clips predictions into [1, 3].  Linear models are
-solved exactly from one distributed aggregate; trees use MLlib.
+solved exactly from one distributed aggregate; forests use MLlib.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from relevo.operators import evaluation as ev
 from relevo.operators import linear
 from relevo.operators import trees
-from relevo.operators.design import FEATURES, design, quality_split, standardize
+from relevo.operators.boosting import boost, predict
+from relevo.operators.design import FEATURES, design, standardize
 from relevo.sources.store import named, write_table
 from relevo.sources.tables import Tables
 
@@ -118,20 +119,19 @@ def feature_importance(spark: SparkSession, root: str, num_trees: int = 500) ->
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature")).cast("int"))
 
 
-def _boost_job(spark, root, **params) -> DataFrame:
+def _boost_job(spark, root, rates, **params) -> DataFrame:
     train, test = design(spark, root)
-    offset, model = trees.boost(train, **params)
-    return trees.boosted_prediction(model, offset, test).select("id", ev.clip("raw").alias("prediction"))
+    return predict(boost(train, rates, **params), test).select("id", ev.clip("raw").alias("prediction"))
 
 
 def gradient_boosting(spark: SparkSession, root: str, rounds: int = 100) -> DataFrame:
     """100 depth-5 trees at rate 0.1, 5 features per split, from the mean."""
-    return _boost_job(spark, root, rounds=rounds, rate=0.1, depth=5, features="5")
+    return _boost_job(spark, root, [0.1] * rounds, per_split=5)
 
 
 def boosted_trees(spark: SparkSession, root: str, rounds: int = 1500) -> DataFrame:
     """Rate 0.01, 1,500 rounds, depth 5, row subsample 0.85, column share 0.8."""
-    return _boost_job(spark, root, rounds=rounds, rate=0.01, depth=5, subsample=0.85, features="0.8", min_rows=1)
+    return _boost_job(spark, root, [0.01] * rounds, subsample=0.85, column_share=0.8)
 
 
 def boosted_trees_early_stop(spark: SparkSession, root: str, rounds: int = 1500, patience: int = 10) -> DataFrame:
@@ -139,36 +139,20 @@ def boosted_trees_early_stop(spark: SparkSession, root: str, rounds: int = 1500,
     validation RMSE (15% of ids held out by a seeded hash) and predicts
     from the best round.  The per-round curve is stored."""
     train, test = design(spark, root)
-    fit, valid = quality_split(train, share=0.15, seed=15)
-    offset, model = trees.boost(fit, rounds=rounds, rate=0.01, depth=5, subsample=0.85, features="0.8")
-    curve = trees.validation_rmse(model, offset, valid)
-    best, best_rmse, since = 1, float("inf"), 0
-    for i, r in enumerate(curve, start=1):
-        if r < best_rmse:
-            best, best_rmse, since = i, r, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    write_table(spark.createDataFrame(list(enumerate(curve, start=1)), "round int, rmse double"), named(root, "early_stop_curve"))
-    chosen = trees.truncated(model, best)
-    scored = trees.boosted_prediction(chosen, offset, test)
+    model = boost(train, [0.01] * rounds, subsample=0.85, column_share=0.8,
+                  held_out=ev.seeded_unit("id", 15) < 0.15, patience=patience)
+    best = int(np.argmin(model.curve)) + 1 if model.curve else rounds
+    curve = [(i, r) for i, r in enumerate(model.curve, start=1)]
+    write_table(spark.createDataFrame(curve, "round int, rmse double"), named(root, "early_stop_curve"))
+    scored = predict(model.first(best), test)
     return scored.select("id", ev.clip("raw").alias("prediction"), F.lit(best).cast("int").alias("best_round"))
 
 
 def regularized_boosting(spark: SparkSession, root: str, fast_rounds: int = 20, slow_rounds: int = 1000,
-                         min_rows: int = 250) -> DataFrame:
+                         l2: float = 250.0) -> DataFrame:
     """A short fast stage (20 rounds at 0.2) and a long slow stage (1,000 at
-    0.01) fitted to what the first leaves.  MLlib has no leaf L2 penalty, so
-    a minimum leaf size stands in for it (see the notes)."""
-    train, test = design(spark, root)
-    off1, m1 = trees.boost(train, rounds=fast_rounds, rate=0.2, depth=5, min_rows=min_rows)
-    stage1 = trees.boosted_prediction(m1, off1, train, out="s1")
-    resid = stage1.withColumn("relevance", F.col("relevance") - F.col("s1")).drop("s1")
-    off2, m2 = trees.boost(resid, rounds=slow_rounds, rate=0.01, depth=5, min_rows=min_rows, offset=0.0)
-    t1 = trees.boosted_prediction(m1, off1, test, out="s1")
-    t2 = trees.boosted_prediction(m2, off2, t1, out="s2")
-    return t2.select("id", ev.clip(F.col("s1") + F.col("s2")).alias("prediction"))
+    0.01) fitted to what the first leaves, with an L2 penalty on leaf values."""
+    return _boost_job(spark, root, [0.2] * fast_rounds + [0.01] * slow_rounds, l2=l2)
 
 
 def boosting_curve(spark: SparkSession, root: str, rounds: int = 30, folds: int = 2, seed: int = 11) -> DataFrame:
@@ -176,11 +160,7 @@ def boosting_curve(spark: SparkSession, root: str, rounds: int = 30, folds: int
     settings), mean and population std over the folds."""
     train, _ = design(spark, root)
     train = ev.assign_folds(train, folds, seed)
-    curves = []
-    for f in range(folds):
-        offset, model = trees.boost(train.filter(F.col("fold") != f), rounds=rounds, rate=0.1, depth=5, features="5")
-        curves.append(trees.validation_rmse(model, offset, train.filter(F.col("fold") == f)))
-    arr = np.array(curves)
+    arr = np.array([boost(train, [0.1] * rounds, per_split=5, held_out=F.col("fold") == f).curve for f in range(folds)])
     rows = [(i + 1, float(arr[:, i].mean()), float(arr[:, i].std())) for i in range(rounds)]
     return spark.createDataFrame(rows, "round int, rmse_mean double, rmse_std double")
 
