@@ -2,8 +2,7 @@
 regression and nearest-neighbour regression on the compact features.
 
 All three keep the rows distributed: kernel ridge and SVR aggregate
-model-sized statistics per pass; nearest neighbours score test partitions
-against a training table whose size is checked before it is broadcast.
+model-sized statistics per pass; nearest neighbours compare blocks of rows.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 from relevo.operators import evaluation as ev
 from relevo.operators.design import FEATURES, scoring_rows, standardize, training_rows
 from relevo.operators import pair_features as pf
+from relevo.operators.neighbors import neighbor_means
+from relevo.session import shared_dir
 from relevo.sources.tables import Tables
 
 
@@ -165,89 +166,24 @@ def support_vector_regress(spark: SparkSession, root: str, c: float = 0.04, eps:
 
 # ---- nearest neighbours ------------------------------------------------------
 
-# The training table is broadcast to the scoring tasks only up to this size.
-KNN_BROADCAST_ROWS = 2_000_000
+# Counts are kept exact in the approximate search; ratios are rounded to this.
+RATIO_STEP = 0.05
 
 
-def knn_regress(spark: SparkSession, root: str, k: int = 80, block: int = 256) -> DataFrame:
+def knn_regress(spark: SparkSession, root: str, k: int = 80) -> DataFrame:
     """Mean label of the k nearest labelled pairs by Manhattan distance over
-    the unscaled compact features; at equal distance the smaller ids win.
-
-    Training rows are checked against :data:`KNN_BROADCAST_ROWS` and then
-    broadcast; each scoring task compares blocks of its test rows with them.
-    """
+    the unscaled compact features; at equal distance the smaller ids win."""
+    shared_dir(spark)
     t = Tables(spark, root)
-    train = training_rows(t).select("id", *FEATURES, "relevance")
-    n = train.limit(KNN_BROADCAST_ROWS + 1).count()
-    if n > KNN_BROADCAST_ROWS:
-        raise ValueError(f"{n} training rows exceed the exact search bound; use knn_regress_approx")
-    pdf = train.toPandas().sort_values("id", kind="stable")
-    bx = spark.sparkContext.broadcast((pdf[FEATURES].to_numpy(dtype=float), pdf["relevance"].to_numpy(dtype=float)))
-
-    def score(batches):
-        tx_, ty = bx.value
-        kk = min(k, len(ty))
-        for part in batches:
-            x = part[FEATURES].to_numpy(dtype=float)
-            out = np.empty(len(x))
-            for s in range(0, len(x), block):
-                d = np.zeros((min(block, len(x) - s), len(tx_)))
-                for j in range(tx_.shape[1]):
-                    d += np.abs(x[s:s + block, j:j + 1] - tx_[None, :, j])
-                order = np.argsort(d, axis=1, kind="stable")[:, :kk]
-                out[s:s + block] = ty[order].mean(axis=1)
-            yield pd.DataFrame({"id": part["id"], "prediction": out})
-
-    return scoring_rows(t).select("id", *FEATURES).mapInPandas(score, "id long, prediction double")
-
-
-# Quantisation of the compact features for the approximate search: counts
-# are kept exact, ratios rounded to this step.
-RATIO_STEP = 0.02
-PROTOTYPE_ROWS = 500_000
+    return neighbor_means(training_rows(t), scoring_rows(t), FEATURES, k)
 
 
 def knn_regress_approx(spark: SparkSession, root: str, k: int = 80) -> DataFrame:
-    """Approximate k-nearest-neighbour relevance that scales with the data.
-
-    Candidates: training rows are grouped by their quantised feature
-    vector into prototypes (count, mean label, mean features), a shuffle
-    with partial aggregation whose output is bounded by the quantisation,
-    not by the rows.  Re-ranking: each test row takes the nearest prototypes
-    by exact Manhattan distance until k rows are covered, the last one in
-    part, and averages their labels weighted by the rows taken.
-    """
+    """Nearest-neighbour relevance over rounded ratios.  Rounding leaves far
+    fewer different feature rows on both sides, and their number levels off as
+    the tables grow, so the search does too."""
+    shared_dir(spark)
     t = Tables(spark, root)
-    train = training_rows(t)
-    step = RATIO_STEP
-    while True:
-        q = {c: (F.round(F.col(c) / step) * step if c in ("overlap_ratio", "jaccard") else F.col(c).cast("double")) for c in FEATURES}
-        protos = train.groupBy(*[q[c].alias(f"q_{c}") for c in FEATURES]).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("relevance").alias("s"),
-            *[F.avg(F.col(c).cast("double")).alias(c) for c in FEATURES],
-        )
-        if protos.limit(PROTOTYPE_ROWS + 1).count() <= PROTOTYPE_ROWS:
-            break
-        step *= 2
-    pp = protos.select(*FEATURES, "n", "s").toPandas()
-    bp = spark.sparkContext.broadcast((pp[FEATURES].to_numpy(dtype=float), pp["n"].to_numpy(dtype=float), pp["s"].to_numpy(dtype=float)))
-
-    def score(batches):
-        px, pn, ps = bp.value
-        kk = min(float(k), pn.sum())
-        for part in batches:
-            x = part[FEATURES].to_numpy(dtype=float)
-            out = np.empty(len(x))
-            for i, row in enumerate(x):
-                d = np.abs(px - row).sum(axis=1)
-                order = np.argsort(d, kind="stable")
-                cum = np.cumsum(pn[order])
-                last = int(np.searchsorted(cum, kk))
-                take = pn[order[: last + 1]].copy()
-                take[-1] -= cum[last] - kk
-                means = ps[order[: last + 1]] / pn[order[: last + 1]]
-                out[i] = float((take * means).sum() / take.sum())
-            yield pd.DataFrame({"id": part["id"], "prediction": out})
-
-    preds = scoring_rows(t).select("id", *FEATURES).mapInPandas(score, "id long, prediction double")
-    return preds.select("id", ev.clip("prediction").alias("prediction"))
+    rounded = {c: F.round(F.col(c) / RATIO_STEP) * RATIO_STEP for c in ("overlap_ratio", "jaccard")}
+    means = neighbor_means(training_rows(t).withColumns(rounded), scoring_rows(t).withColumns(rounded), FEATURES, k)
+    return means.select("id", ev.clip("prediction").alias("prediction"))
