@@ -52,34 +52,41 @@ def map_tokens(tokens: Column, mapping: Column) -> Column:
     return F.transform(tokens, lambda x: F.coalesce(F.try_element_at(mapping, x), x))
 
 
-def map_words_column(c, mapping: Column) -> Column:
-    """Lower-case, split on white space, map each token, join with spaces."""
-    return F.array_join(map_tokens(tx.ws_tokens(c), mapping), " ")
+def replace_tokens(df: DataFrame, columns: list, lookup: DataFrame, token: str, replacement: str) -> DataFrame:
+    """Replace each token of the array ``columns`` that ``lookup`` (one row per
+    token) lists, once; others stay.
 
-
-def map_words(df: DataFrame, col: str, word_map: DataFrame, out: str = "text", key: str = "id") -> DataFrame:
-    """Apply the word map to column ``col``.
-
-    A small map is inlined into each task as a map literal; a large one is
-    joined token by token and the tokens regrouped in position order.
+    A small lookup table goes into the plan as a map.  A larger one is joined
+    to the tokens of the distinct lists.
     """
-    mapping = small_lookup_map(word_map, "word", "replacement")
+    mapping = small_lookup_map(lookup, token, replacement)
     if mapping is not None:
-        return df.withColumn(out, map_words_column(col, mapping))
-    toks = df.select(key, F.posexplode(tx.ws_tokens(col)).alias("pos", "tok"))
-    wm = word_map.select(F.col("word").alias("tok"), F.col("replacement").alias("_rep"))
-    mapped = skew_join(toks, wm, "tok", "left", salt_cols=(key, "pos")).withColumn(
-        "tok", F.coalesce("_rep", "tok")
-    )
-    regrouped = mapped.groupBy(key).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "tok"))), lambda x: x["tok"]), " ").alias(out)
-    )
-    return df.join(regrouped, key, "left").withColumn(out, F.coalesce(F.col(out), F.lit("")))
-
-
-def clean_column(c, mapping: Column, units_boundary: bool = True) -> Column:
-    """Normalisation, unit spelling, number words and the word map, in order."""
-    s = tx.normalize_text(c)
-    s = tx.normalize_units(s, units_boundary)
-    s = tx.number_words(s)
-    return map_words_column(s, mapping)
+        return df.withColumns({c: map_tokens(F.col(c), mapping) for c in columns})
+    found = lookup.filter(F.col(token).isNotNull()).select(F.col(token).alias("_token"), F.col(replacement).alias("_new"))
+    for c in columns:
+        keyed = df.withColumn("_list", F.sha2(F.to_json(c), 256))
+        tokens = keyed.groupBy("_list").agg(F.first(c).alias("_tokens")).select("_list", F.posexplode("_tokens").alias("_at", "_token"))
+        replaced = skew_join(tokens, found, "_token", "left", salt_cols=("_list", "_at"))
+        lists = replaced.groupBy("_list").agg(
+            F.array_sort(F.collect_list(F.struct("_at", F.coalesce("_new", "_token").alias("_word")))).alias("_words"))
+        joined = skew_join(keyed, lists, "_list", "left", salt_cols=tuple(df.columns))
+        words = F.coalesce(F.col("_words")["_word"], F.col(c))  # an empty list has no tokens to join
+        df = joined.withColumn(c, words).select(*df.columns)
+    return df
+
+
+def map_words(df: DataFrame, columns: dict, word_map: DataFrame) -> DataFrame:
+    """Add each text column of ``columns`` (name: text) with its white-space
+    tokens lower-cased, mapped and joined by single spaces."""
+    split = df.withColumns({name: tx.ws_tokens(text) for name, text in columns.items()})
+    mapped = replace_tokens(split, list(columns), word_map, "word", "replacement")
+    return mapped.withColumns({name: F.array_join(name, " ") for name in columns})
+
+
+def clean(df: DataFrame, columns: dict, word_map: DataFrame, units_boundary: bool = True) -> DataFrame:
+    """Add each text column of ``columns`` after normalisation, unit spelling,
+    number words and the word map, in order."""
+    def before_map(text):
+        return tx.number_words(tx.normalize_units(tx.normalize_text(text), units_boundary))
+
+    return map_words(df, {name: before_map(text) for name, text in columns.items()}, word_map)

@@ -57,14 +57,14 @@ def skew_join(
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
-def small_lookup_map(df: DataFrame, key: str, value: str, limit: int = SMALL_ROWS):
+def small_lookup_map(df: DataFrame, key: str, value: str):
     """Collect a lookup table as a map literal when it is proven small.
 
-    Returns ``None`` when the table has more than ``limit`` rows, so the
+    Returns ``None`` when the table has more than SMALL_ROWS rows, so the
     caller takes its join path instead.
     """
-    rows = df.select(key, value).filter(F.col(key).isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
+    rows = df.select(key, value).filter(F.col(key).isNotNull()).limit(SMALL_ROWS + 1).collect()
+    if len(rows) > SMALL_ROWS:
         return None
     if not rows:
         return F.create_map().cast("map<string,string>")

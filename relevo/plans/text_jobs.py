@@ -18,7 +18,6 @@ from relevo.functions import porter
 from relevo.functions import text as tx
 from relevo.functions.tokenize import treebank_tokens
 from relevo.operators import cleaning
-from relevo.operators.joins import small_lookup_map
 from relevo.sources.tables import Tables
 from relevo.plans.search_reports import PAIRS_SQL
 
@@ -112,7 +111,7 @@ def map_words(spark: SparkSession, root: str) -> DataFrame:
     token by token through the word map."""
     t = Tables(spark, root)
     wm = cleaning.read_word_map(t.word_replacements)
-    return cleaning.map_words(t.pairs.select("id", "search_term"), "search_term", wm).select("id", "text")
+    return cleaning.map_words(t.pairs.select("id", "search_term"), {"text": F.col("search_term")}, wm).select("id", "text")
 
 
 MAP_WORDS_SQL = f"""
@@ -275,13 +274,12 @@ def lemmatize(spark: SparkSession, root: str) -> DataFrame:
     """Treebank tokens of lower-cased phrases and titles mapped to lemmas
     through the lexicon; stop words and order are kept."""
     t = Tables(spark, root)
-    lexicon = small_lookup_map(t.lemma_lexicon, "token", "lemma")
-    if lexicon is None:
-        raise ValueError("the lemma lexicon is too large to inline")
-    pairs = t.pairs.select("id", "search_term", "product_title")
-    q = cleaning.map_tokens(treebank_tokens(F.lower(tx.empty_if_null("search_term"))), lexicon)
-    ti = cleaning.map_tokens(treebank_tokens(F.lower(tx.empty_if_null("product_title"))), lexicon)
-    out = pairs.select("id", q.alias("q_lemmas"), ti.alias("t_lemmas"))
+    tokens = t.pairs.select(
+        "id",
+        treebank_tokens(F.lower(tx.empty_if_null("search_term"))).alias("q_lemmas"),
+        treebank_tokens(F.lower(tx.empty_if_null("product_title"))).alias("t_lemmas"),
+    )
+    out = cleaning.replace_tokens(tokens, ["q_lemmas", "t_lemmas"], t.lemma_lexicon, "token", "lemma")
     return out.withColumns({"q_text": F.array_join("q_lemmas", " "), "t_text": F.array_join("t_lemmas", " ")})
 
 
