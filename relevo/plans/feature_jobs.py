@@ -224,12 +224,19 @@ SELECT id, {_dk_ratio('i', 'u')} AS jaccard, {_dk_ratio('2.0 * i', 'z')} AS dice
 def phrase_count(spark: SparkSession, root: str) -> DataFrame:
     """Non-overlapping occurrences of the joined phrase n-grams in the joined
     title or description n-grams, and of the phrase's last n-gram alone."""
-    df = _fields(spark, root, True)
+    t = Tables(spark, root)
+    # A description's lines are joined once per product, not once per pair.
+    products = pf.with_field_tokens(catalog.product_descriptions(t.descriptions), {"d": "description"})
+    lines = products.select("product_uid", *[F.array_join(f"d{n}", " ").alias(f"d{n}_line") for n in (1, 2, 3)])
+    pairs = pf.with_field_tokens(t.pairs.select("id", "product_uid", "search_term", "product_title"),
+                                 {"q": "search_term", "t": "product_title"})
+    pairs = pairs.withColumns({f"{c}{n}_line": F.array_join(f"{c}{n}", " ") for c in ("q", "t") for n in (1, 2, 3)})
+    df = skew_join(pairs, lines, "product_uid", "left")
     items = []
     for b in ("t", "d"):
         for n in (1, 2, 3):
-            q_str = F.array_join(f"q{n}", " ")
-            b_str = F.array_join(f"{b}{n}", " ")
+            q_str = F.col(f"q{n}_line")
+            b_str = F.coalesce(f"{b}{n}_line", F.lit(""))
             last = F.coalesce(F.try_element_at(F.col(f"q{n}"), F.lit(-1)), F.lit(""))
             items.append(F.struct(
                 F.lit(b).alias("b"), F.lit(n).alias("n"),
