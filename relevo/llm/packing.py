@@ -4,6 +4,7 @@ Documents are encoded and cut into pieces of at most the sequence length.
 Which pieces share a sequence is decided on the histogram of lengths alone:
 lengths are placed longest first, each into the open packs with the fewest
 tokens, and packs with the same content are kept as one pattern with a count.
+New packs are opened only as needed, so pieces of one length share them too.
 The histogram has one entry for each length, so this step is small on any
 corpus.  Pieces then find their place by rank: the r-th piece of a length
 takes the r-th slot that the patterns have for that length.
@@ -102,8 +103,10 @@ def plan_packs(histogram: dict[int, int], size: int) -> list[tuple[int, tuple[in
         while left:
             used = min((u for u in open_packs if u + length <= size), default=0)
             if not used:
-                open_packs[length][(length,)] += left
-                break
+                opened = -(-left // (size // length))  # the rest of this length fills them
+                open_packs[length][(length,)] += opened
+                left -= opened
+                continue
             pattern, count = next(iter(open_packs[used].items()))
             placed = min(left, count)
             if placed == count:

@@ -67,3 +67,24 @@ def test_plan_places_every_length_with_little_padding():
     assert plan_packs({}, 256) == []
     with pytest.raises(ValueError):
         plan_packs({300: 1}, 256)
+
+
+@pytest.mark.parametrize("length", [1, 100, 300, 500, 513, 1024])
+@pytest.mark.parametrize("others", [0, 20_000])
+def test_plan_fills_sequences_with_pieces_of_one_length(length, others):
+    size, rng = 1024, np.random.default_rng(2)
+    histogram = Counter(np.minimum(rng.lognormal(5, 1, others).astype(int) + 1, size).tolist())
+    histogram[length] += 10_000
+    plan = plan_packs(dict(histogram), size)
+    placed = Counter()
+    for count, pattern in plan:
+        assert sum(pattern) <= size
+        for n in pattern:
+            placed[n] += count
+    assert placed == histogram
+    sequences = sum(count for count, _ in plan)
+    if others:
+        unshared = sum(k for n, k in histogram.items() if 2 * n > size)  # no two of these fit together
+        assert sequences <= 1.02 * max(unshared, sum(n * k for n, k in histogram.items()) / size)
+    else:
+        assert sequences == -(-10_000 // (size // length))
