@@ -5,8 +5,9 @@ lines anywhere in the corpus form a group; its first occurrence, by doc_id and
 position, stays, and the lines of all later ones are removed.  Windows overlap,
 so the covered positions are merged into stretches before they are cut.
 
-Windows of blank lines don't count, and a document of fewer than three lines has
-no window.  Everything runs on column functions.
+A document of one or two lines is a single window, equal only to documents of
+the same lines; it counts as ending with the last line and beginning before the
+first.  Windows of blank lines don't count.  Everything runs on column functions.
 """
 
 from __future__ import annotations
@@ -23,13 +24,20 @@ def _windows(docs: DataFrame) -> DataFrame:
     """(row, doc_id, at, key, check) of each window; key and check are two
     hashes of the same lines, equal only together."""
     lines = F.split("text", "\n")
-    shifted = [lines if k == 0 else F.slice(lines, k + 1, F.size(lines)) for k in range(SIZE)]
+    split = docs.where("text is not null").select(
+        row_key().alias("row"), "doc_id", lines.alias("lines"), F.size(lines).alias("n_lines")
+    )
+    shifted = [F.col("lines") if k == 0 else F.slice("lines", k + 1, F.size("lines")) for k in range(SIZE)]
     names = [f"line{k}" for k in range(SIZE)]
     zipped = F.arrays_zip(*[column.alias(name) for column, name in zip(shifted, names)])
-    rows = docs.where("text is not null").select(row_key().alias("row"), "doc_id", F.posexplode(zipped).alias("at", "lines"))
+    rows = split.select("row", "doc_id", "n_lines", F.posexplode(zipped).alias("at", "lines"))
     each = [F.col(f"lines.{name}") for name in names]
-    return rows.where(each[-1].isNotNull() & (F.trim(F.concat(*each)) != "")).select(
-        "row", "doc_id", "at", F.xxhash64(*each).alias("key"), F.xxhash64(F.lit(1), *reversed(each)).alias("check")
+    spare = F.col("n_lines") - SIZE  # below 0 in a short document
+    inside = (F.col("at") <= F.greatest(spare, F.lit(0))) & (F.trim(F.concat_ws("", *each)) != "")
+    counted = [*each, F.least("n_lines", F.lit(SIZE))]  # a hash skips the lines that a short document lacks
+    key, check = F.xxhash64(*counted), F.xxhash64(F.lit(1), *reversed(counted))
+    return rows.where(inside).select(
+        "row", "doc_id", F.least("at", spare).alias("at"), key.alias("key"), check.alias("check")
     )
 
 
@@ -46,7 +54,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         later.select("row", "at", apart.alias("apart"))
         .select("row", "at", F.sum("apart").over(in_order).alias("stretch"))
         .groupBy("row", "stretch")
-        .agg(F.min("at").alias("begin"), (F.max("at") + SIZE - 1).alias("end"))
+        .agg(F.greatest(F.min("at"), F.lit(0)).alias("begin"), (F.max("at") + SIZE - 1).alias("end"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("stretches"))
     )

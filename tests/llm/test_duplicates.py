@@ -54,10 +54,11 @@ def test_repeated_spans_match_brute_force(spark):
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(4)
     texts = ["\n".join(f"line {rng.randrange(6)}" for _ in range(rng.randrange(12))) for _ in range(60)] + ODD
+    texts += ["one", "two\nlines", "two\nlines", "lines\ntwo", "two", "two\nlines\n", "twolines", "\n", "one\n", "\none", "one"]
     seen, expected = set(), {}
     for doc, text in enumerate(texts, 1):
         lines = (text or "").split("\n")
-        windows = [tuple(lines[i : i + 3]) for i in range(len(lines) - 2)]
+        windows = [tuple(lines[i : i + 3]) for i in range(max(1, len(lines) - 2))]
         gone = set()
         for i, window in enumerate(windows):
             if any(line.strip(" ") for line in window):
@@ -68,7 +69,9 @@ def test_repeated_lines_match_brute_force(spark):
     docs = table(spark, texts)
     found = drop_repeated_lines(docs)
     assert found.columns == [*docs.columns, "line_counts"]
-    assert {r.doc_id: r.text for r in found.collect()} == expected
+    rows = found.collect()
+    assert {r.doc_id: r.text for r in rows} == expected
+    assert [r.line_counts.n_removed for r in rows if r.doc_id == 73] == [2]
     assert drop_repeated_lines(table(spark, [])).count() == 0
 
 
