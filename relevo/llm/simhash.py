@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relevo.llm.components import components
+from relevo.llm.rows import numbered
 from relevo.llm.words import encoded
 from relevo.session import shared_dir
 
@@ -190,8 +191,12 @@ def near_duplicates(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
-    """One document of each group, with all its columns: the one with the
-    smallest id.  Of rows that repeat an id, all or none stay."""
-    groups = near_duplicates(docs, shingle, bits)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """One row of each group, with all its columns: the one with the smallest id,
+    and one of those that repeat it.  Rows without an id belong to groups like
+    others and stay only where no row of the group has one."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle, bits)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    kept = members.groupBy("component_id").agg(F.min(place).alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

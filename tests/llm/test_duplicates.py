@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
 from relevo.llm.components import components
 from relevo.llm.decontamination import CONTAINMENT, find_leaks, without_leaks
 from relevo.llm.repeated_lines import drop_repeated_lines
@@ -75,6 +76,24 @@ def test_repeated_lines_match_brute_force(spark):
     assert drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def without_id(docs):
+    return docs.withColumn("doc_id", F.lit(None).cast("long"))
+
+
+def test_repeated_rows_keep_their_lines_once(spark):
+    docs = table(spark, ["a\nb\nc\nd", "one", None])
+    rows = drop_repeated_lines(docs.union(docs).union(docs)).collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == {(1, "a\nb\nc\nd"): 1, (1, ""): 2, (2, "one"): 1, (2, ""): 2, (3, None): 3}
+    rows = drop_repeated_lines(without_id(docs.union(docs))).collect()
+    assert Counter(r.text for r in rows) == {"a\nb\nc\nd": 1, "one": 1, "": 2, None: 2}
+
+
+def test_one_row_of_each_group_stays(spark):
+    docs, unnamed = table(spark, [prose(i, 150) for i in range(6)]), without_id(table(spark, [prose(i, 150) for i in range(4, 9)]))
+    kept = keep_one_of_each(docs.union(unnamed).union(docs).union(unnamed), 3, 2).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == {(i + 1 if i < 6 else None, prose(i, 150)): 1 for i in range(9)}
+
+
 def majority_print(text, shingle):
     words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in split(text)]
     runs = [" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
