@@ -38,15 +38,15 @@ AROUND = 2
 SURE = 0.6
 TELLING = re.compile(r"[0-9@]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: What a word may look like; each is a feature of it and of its neighbours.
-SHAPES = [
+#: What a word may look like, by patterns that read it once or a few times, and by
+#: its number of digits; each is a feature of it and of its neighbours.
+BEGINNINGS = [
     re.compile(p)
-    for p in (
-        r".*@", r".*@.*\.", r"[0-9]+$", r"[^A-Za-z]+$", r".*[A-Za-z]", r"\+", r"\(?[0-9]{1,4}\)?[.,;]?$", r".*[0-9][.-][0-9]",
-        r"([0-9]{1,3}\.){3}[0-9]{1,3}\D*$", r"(\D*[0-9]){5}", r"(\D*[0-9]){9}", r"(\D*[0-9]){12}", r"(\D*[0-9]){16}",
-        r"(\D*[0-9]){20}", r".*[#$%&*=\"]", r".*[0-9]{9}",
-    )
+    for p in (r"[0-9]+$", r"[^A-Za-z]+$", r"\+", r"\(?[0-9]{1,4}\)?[.,;]?$", r"([0-9]{1,3}\.){3}[0-9]{1,3}\D*$")
 ]
+PARTS = [re.compile(p) for p in (r"[A-Za-z]", r"[0-9][.-][0-9]", r"[#$%&*=\"]", r"[0-9]{9}")]
+DIGITS = (5, 9, 12, 16, 20)
+N_SHAPES = 2 + len(BEGINNINGS) + len(PARTS) + len(DIGITS)
 
 Span = tuple[str, int, int]
 
@@ -120,10 +120,18 @@ def _sequences(text: str) -> list[list[tuple[int, int]]]:
     return runs
 
 
+def _shapes(word: str) -> list[bool]:
+    """Shapes of the whole word, however long: each scan is linear in its length."""
+    at, digits = word.find("@"), len(_digits(word))
+    signs = [at >= 0, 0 <= at < word.rfind(".")]
+    begins, holds = [bool(p.match(word)) for p in BEGINNINGS], [bool(p.search(word)) for p in PARTS]
+    return [*signs, *begins, *holds, *(digits >= n for n in DIGITS)]
+
+
 def _features(words: list[str], lengths: np.ndarray) -> np.ndarray:
     """Shapes of each word, of the one before and of the one after."""
-    known: dict[str, list[bool]] = {}
-    own = np.array([known.setdefault(w, [bool(s.match(w[:80])) for s in SHAPES]) for w in words], dtype=float)
+    known = {w: _shapes(w) for w in set(words)}
+    own = np.array([known[w] for w in words], dtype=float)
     ends = np.cumsum(lengths)
     before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
     before[ends - lengths], after[ends - 1] = 0, 0
@@ -147,7 +155,7 @@ def train(texts: list[str]) -> Chain:
             states += _states(text, runs)
             lengths += [len(run) for run in runs]
     if not words:
-        return Chain(np.zeros((3 * len(SHAPES) + 1, len(KINDS) + 1)), np.zeros((len(KINDS) + 1,) * 2))
+        return Chain(np.zeros((3 * N_SHAPES + 1, len(KINDS) + 1)), np.zeros((len(KINDS) + 1,) * 2))
     sizes = np.array(lengths)
     return fit_chain(_features(words, sizes), np.array(states), sizes, len(KINDS) + 1)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from relevo.llm.chains import Chain, fit_chain
 from relevo.llm.line_quality import fit_line_model, quality_score
-from relevo.llm.personal_data import KINDS, fit_chain_on, private_spans
+from relevo.llm.personal_data import KINDS, added_spans, fit_chain_on, private_spans, train
 from relevo.llm.quality_rules import COUNTS, fit_rules, judge, keep_good
 from relevo.llm.toxicity import MARKS, fit_grammar, learn, toxicity_score
 from tests.llm.texts import ODD, prose, table
@@ -142,3 +142,13 @@ def test_personal_data_keeps_pattern_matches_and_adds_others(spark):
         assert [r[f"n_{k}"] for k in KINDS] == [sum(s[0] == k for s in base) for k in KINDS]
         assert set(filter(None, r.base.split(","))) <= set(r.spans.split(","))
     assert {r.doc_id: r.spans for r in found}[142].startswith("phone:5:")
+
+
+def test_personal_data_is_seen_late_in_long_words():
+    # All addresses and numbers are made up for this test.
+    texts = [f"{prose(i, 8)} {'x' * (i % 30)}{i}@mail.example.com {prose(i + 500, 8)} item {i} of 7" for i in range(100)]
+    chain = train(texts)
+    for lead in (10, 100, 50_000):
+        text = "write to " + "é" * lead + "@mail.example.com today"
+        assert added_spans([text], [[]], chain) == [[("email", 9, 9 + lead + 17)]]
+    assert added_spans(["@" * 200_000 + " " + "1@" * 100_000], [[]], chain)
