@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relevo.llm import decontamination, line_quality, packing, personal_data, quality_rules
+from relevo.llm import decontamination, lexical_search, line_quality, packing, personal_data, quality_rules
 from relevo.llm import repeated_lines, repeated_spans, simhash, token_counts, toxicity
 from relevo.llm.labels import fold_of
 
@@ -107,3 +107,8 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text of each document without runs of lines that occurred before."""
     left = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
     return left.select("doc_id", "line_counts.*", "text")
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
