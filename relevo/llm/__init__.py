@@ -14,6 +14,7 @@ Each module holds one operator over a table of documents (``doc_id``,
     personal_data    e-mail, address, card and phone spans
     repeated_lines   removal of repeated runs of three lines
     lexical_search   best documents for each of many query texts
+    secrets          password, token and key spans
 
 ``jobs`` applies them to a folder of tables.
 """

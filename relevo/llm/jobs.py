@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.llm import decontamination, lexical_search, line_quality, packing, personal_data, quality_rules
-from relevo.llm import repeated_lines, repeated_spans, simhash, token_counts, toxicity
+from relevo.llm import repeated_lines, repeated_spans, secrets, simhash, token_counts, toxicity
 from relevo.llm.labels import fold_of
 
 #: Documents with a score from here on are predicted to have label 1.
@@ -97,7 +97,17 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in each document."""
     docs = _table(spark, folder, "documents")
     found = personal_data.private_spans(F.col("text"), personal_data.fit_chain_on(docs))
-    counts = [f"found.n_{kind}" for kind in personal_data.KINDS]
+    return _spans(docs, found, personal_data.KINDS)
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of passwords, tokens and keys in each document."""
+    docs = _table(spark, folder, "documents")
+    return _spans(docs, secrets.secret_spans(F.col("text"), secrets.identifier_words(docs)), secrets.KINDS)
+
+
+def _spans(docs: DataFrame, found, kinds: tuple[str, ...]) -> DataFrame:
+    counts = [f"found.n_{kind}" for kind in kinds]
     return docs.select("doc_id", found.alias("found")).select(
         "doc_id", *counts, F.sha2("found.base", 256).alias("base_sha256"), "found.spans"
     )
