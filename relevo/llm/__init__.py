@@ -15,6 +15,7 @@ Each module holds one operator over a table of documents (``doc_id``,
     repeated_lines   removal of repeated runs of three lines
     lexical_search   best documents for each of many query texts
     secrets          password, token and key spans
+    whitening        embeddings along their leading principal components
 
 ``jobs`` applies them to a folder of tables.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.llm import decontamination, lexical_search, line_quality, packing, personal_data, quality_rules
-from relevo.llm import repeated_lines, repeated_spans, secrets, simhash, token_counts, toxicity
+from relevo.llm import repeated_lines, repeated_spans, secrets, simhash, token_counts, toxicity, whitening
 from relevo.llm.labels import fold_of
 
 #: Documents with a score from here on are predicted to have label 1.
@@ -122,3 +122,18 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 best documents for each benchmark item."""
     return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each embedding and leading component, with the whitened number."""
+    table = _table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(F.col("embedding"), table)
+    if model is None:
+        kinds = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], f"vec_id {table.schema['vec_id'].dataType.simpleString()}, {kinds}")
+    rows = table.select("vec_id", whitening.whitened(F.col("embedding"), model).alias("of")).where("of is not null")
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return rows.select("vec_id", "of.deviation", F.posexplode("of.whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
