@@ -2,7 +2,10 @@
 
 All sequences of a batch lie end to end in one feature matrix.  Each step of the
 recursions handles the next element of every sequence that is long enough, so
-the number of array operations is the length of the longest one.
+the number of array operations is the length of the longest one.  Where that is
+over LONG, sums over ever longer runs of elements are joined in pairs instead, and
+the number of operations grows with its logarithm.  Both ways sums over paths are
+known up to a factor for each element, which probabilities don't depend on.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 
 
+LONG = 2000
+
+
 def _steps(lengths: np.ndarray) -> Iterator[np.ndarray]:
     """Positions of the first, second, .. elements of all sequences."""
     order = np.argsort(-lengths, kind="stable")
@@ -26,12 +32,28 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return (top + np.log(np.exp(x - top).sum(axis=axis, keepdims=True))).squeeze(axis)
 
 
+def _joined(steps: np.ndarray, longest: int) -> np.ndarray:
+    """For each element the sum over paths through it and at least ``longest`` - 1
+    elements before it, by first and last state."""
+    span = 1
+    while span < longest:
+        pairs = _log_sum(steps[:-span, :, :, None] + steps[span:, None, :, :], 2)
+        steps = np.concatenate([steps[:span], pairs - pairs.max(axis=(1, 2), keepdims=True)])
+        span *= 2
+    return steps
+
+
 @dataclass
 class Chain:
     weights: np.ndarray  # (features, states)
     moves: np.ndarray  # (states, states), from one element to the next
 
     def _forward(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        if lengths.max(initial=0) > LONG:
+            steps = self.moves + scores[:, None, :]
+            first = np.cumsum(lengths) - lengths
+            steps[first] = scores[first][:, None, :]  # what came before doesn't matter
+            return _log_sum(_joined(steps, int(lengths.max())), 1)
         out = scores.copy()
         for k, at in enumerate(_steps(lengths)):
             if k:
@@ -39,6 +61,12 @@ class Chain:
         return out
 
     def _backward(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        if lengths.max(initial=0) > LONG:
+            steps = np.zeros((len(scores), *self.moves.shape))
+            steps[:-1] = self.moves + scores[1:, None, :]
+            steps[np.cumsum(lengths) - 1] = 0
+            turned = steps[::-1].transpose(0, 2, 1)
+            return _log_sum(_joined(turned, int(lengths.max()))[::-1], 1)
         out = np.zeros_like(scores)
         for at in reversed(list(_steps(lengths))[1:]):
             out[at - 1] = _log_sum((out[at] + scores[at])[:, None, :] + self.moves, 2)
@@ -67,7 +95,10 @@ class Chain:
 def fit_chain(
     features: np.ndarray, states: np.ndarray, lengths: np.ndarray, n_states: int, rounds: int = 120, penalty: float = 1e-4
 ) -> Chain:
-    """Maximum likelihood with an L2 penalty, by Adam on all sequences."""
+    """Maximum likelihood with an L2 penalty, by Adam on all sequences.  Without
+    any element all weights are zero, so every state is as likely."""
+    if not len(states):
+        return Chain(np.zeros((features.shape[1], n_states)), np.zeros((n_states, n_states)))
     n = max(1, len(states))
     hot = np.eye(n_states)[states]
     ends = np.cumsum(lengths)
@@ -81,7 +112,7 @@ def fit_chain(
         ahead, behind = chain._forward(scores, lengths), chain._backward(scores, lengths)
         total = _log_sum(ahead + behind, 1)
         pairs = ahead[inner - 1][:, :, None] + chain.moves + (scores + behind)[inner][:, None, :]
-        expected = np.exp(pairs - total[inner][:, None, None]).sum(axis=0)
+        expected = np.exp(pairs - _log_sum(_log_sum(pairs, 1), 1)[:, None, None]).sum(axis=0)
         slopes = [
             features.T @ (np.exp(ahead + behind - total[:, None]) - hot) / n + penalty * chain.weights,
             (expected - seen) / n + penalty * chain.moves,

@@ -10,8 +10,9 @@ item of a partition sets how many hashes it needs for MISSED.  A window that
 shares a minimum with an item makes a candidate, and each candidate is checked
 on the exact shingles of item and whole document.
 
-Items are the small side and travel to the documents, ITEMS at a time.  Items of
-fewer than five words, and null ones, have no shingle and are never found.
+Items are the small side and travel to the documents, ITEMS at a time.  An item of
+fewer than five words is a single shingle of its own length, looked up exactly.
+Items without a word, and null ones, are never found.
 """
 
 from __future__ import annotations
@@ -76,9 +77,15 @@ class Search:
     def __init__(self, texts: list[bytes]):
         hashes, bounds = _shingles(texts)
         self.items = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        words = find_words(texts, FOLD)
+        self.short: dict[int, dict[int, list[int]]] = {}  # items by their number of words and hash
+        for i in np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE)).tolist():
+            size = int(words.counts[i])
+            self.items[i] = run_hashes(words.hashes()[words.first[i] : words.first[i + 1]], size)
+            self.short.setdefault(size, {}).setdefault(int(self.items[i][0]), []).append(i)
         parts: dict[int, Partition] = {}
         for i, item in enumerate(self.items):
-            if len(item):
+            if words.counts[i] >= SHINGLE:
                 largest = 1 << int(len(item) - 1).bit_length()
                 parts.setdefault(largest, Partition(largest)).items.append(i)
         self.parts = [parts[k] for k in sorted(parts)]
@@ -110,6 +117,18 @@ class Search:
                             found.update((doc, part.items[item]) for doc in range(first, min(last, len(bounds) - 1)))
         return found
 
+    def short_matches(self, texts: list[bytes]) -> set[tuple[int, int]]:
+        """(document, item) for each item of fewer than SHINGLE words in a document."""
+        if not self.short:
+            return set()
+        words, found = find_words(texts, FOLD), set()
+        hashes, owner = words.hashes(), words.owner
+        for size, known in self.short.items():
+            runs = run_hashes(hashes, size)
+            for at in np.flatnonzero(np.isin(runs, np.array(list(known), dtype=np.uint64)) & words.whole_runs(size)):
+                found.update((int(owner[at]), item) for item in known[int(runs[at])])
+        return found
+
     def find(self, texts: list[bytes]) -> list[list[tuple[int, int]]]:
         """For each text, the items that it contains and how many of their shingles."""
         hashes, bounds = _shingles(texts)
@@ -121,6 +140,8 @@ class Search:
             shared = int(np.isin(self.items[item], whole, assume_unique=True).sum())
             if shared >= CONTAINMENT * len(self.items[item]):
                 found[doc].append((item, shared))
+        for doc, item in sorted(self.short_matches(texts)):
+            found[doc].append((item, 1))
         return found
 
 

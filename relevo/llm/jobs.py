@@ -96,7 +96,7 @@ def remove_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in each document."""
     docs = _table(spark, folder, "documents")
-    found = personal_data.private_spans(F.col("text"), personal_data.fit_chain_on(docs))
+    found = personal_data.private_spans(F.col("text"), personal_data.shape_chain())
     return _spans(docs, found, personal_data.KINDS)
 
 

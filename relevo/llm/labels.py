@@ -15,6 +15,11 @@ def fold_of(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)).cast("int")
 
 
+def hash_bound(rows: int, of: int) -> int:
+    """The signed 64-bit hashes up to this one are ``rows`` of ``of`` evenly spread ones, or all."""
+    return min((rows << 64) // max(1, of) - (1 << 63), (1 << 63) - 1)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = FIT_ROWS) -> DataFrame:
     """(text, label) of about ``rows`` labelled documents, chosen by a hash of
     their id; all of them if there are fewer.
@@ -23,10 +28,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     documents are read once and not shuffled.
     """
     usable = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-    share = min(1.0, rows / max(1, usable.count()))
-    spread = F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1_000_000))
     chosen = (
-        usable.where(spread < int(share * 1_000_000))
+        usable.where(F.xxhash64(F.lit("fit"), "doc_id") <= hash_bound(rows, usable.count()))
         .groupBy("doc_id")
         .agg(F.max(label).cast("int").alias("label"))
         .limit(2 * rows)

@@ -167,7 +167,9 @@ def learn_rules(
     that it wasn't grown on, at least ``precision`` of what it covers is bad."""
     left, rules = np.arange(len(bad)), []
     turn = np.random.default_rng(0).permutation(len(bad)) % 3
-    while len(rules) < most and bad[left].any():
+    for _ in range(2 * most):
+        if len(rules) == most or not bad[left].any():
+            break
         of = lambda rows: ({k: v[rows] for k, v in table.items()}, bad[rows])
         grown, held = of(left[turn[left] > 0]), of(left[turn[left] == 0])
         rule = _grow(*grown, longest)
@@ -175,10 +177,12 @@ def learn_rules(
             break
         rule = max((rule[:k] for k in range(len(rule), 0, -1)), key=lambda r: _worth(r, *held)[0])
         share, hits = _worth(rule, *held)
-        if share < precision or hits < 3:
-            break
-        rules.append(rule)
-        left = left[~_covers(rule, of(left)[0])]
+        found = _covers(rule, of(left)[0])
+        if share >= precision and hits >= 3:
+            rules.append(rule)
+            left = left[~found]
+        else:  # set them aside and look for rules of the other bad rows
+            left = left[~(found & bad[left])]
     return rules
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from relevo.llm.rows import numbered
 
 SIZE = 3
+#: Space, tab, newline, vertical tab, form feed and carriage return.
+BLANK = " \t\n\x0b\x0c\r"
 
 
 def _windows(rows: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def _windows(rows: DataFrame) -> DataFrame:
     placed = split.select("row", "doc_id", "n_lines", F.posexplode(zipped).alias("at", "lines"))
     each = [F.col(f"lines.{name}") for name in names]
     spare = F.col("n_lines") - SIZE  # below 0 in a short document
-    inside = (F.col("at") <= F.greatest(spare, F.lit(0))) & (F.trim(F.concat_ws("", *each)) != "")
+    inside = (F.col("at") <= F.greatest(spare, F.lit(0))) & (F.trim(F.concat_ws("", *each), F.lit(BLANK)) != "")
     counted = [*each, F.least("n_lines", F.lit(SIZE))]  # a hash skips the lines that a short document lacks
     key, check = F.xxhash64(*counted), F.xxhash64(F.lit(1), *reversed(counted))
     return placed.where(inside).select(

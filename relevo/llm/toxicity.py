@@ -1,21 +1,24 @@
 """Toxicity by a weighted grammar over clauses.
 
-Four small transducers read the words of a clause.  Three remember whether a
-target (a person is addressed), a negation or reported speech has come up; the
-fourth writes a mark for an insult or a threat.  Composed, they are one machine
-whose marks tell in which of the eight contexts an insult or threat stands.  A
-document's score is a logistic function of its marks, so "they said you idiot"
-can weigh less than "you idiot".
+Five small transducers read the words of a clause.  One writes a mark for each
+insult, one for each threat: a verb of harm together with the person it is aimed
+at.  Three remember whether a person is meant at all, whether there is a negation
+and whether speech is reported.  Composed, they are one machine.  Where they stand
+at the end of the clause is the context of all its marks, so words that follow an
+insult count like those before it.  A document's score is a logistic function of its
+marks, so "they said you idiot" can weigh less than "you idiot".
 
 Function words are listed here.  Which words insult is learned from labelled
 documents as word beginnings, so that inflected forms match, and so are the
-weights.  A null or empty text has no clause and gets the score of no mark.
+weights.  A null or empty text has no clause and gets the score of no mark.  If
+no document has a label, no text is predicted toxic.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 from zlib import crc32
 
@@ -30,12 +33,15 @@ from relevo.llm.words import chunks, encoded, find_words
 
 #: Words by class, in English, German, French and Spanish.
 CLASSES = {
-    "target": "you your you're he she they them him her du dich dir ihr sie er tu toi vous il elle ils tú usted ustedes él ella",
+    "subject": "he she they er il elle ils él ella",
+    "person": "you your you're him her them sie ihn euch toi usted ustedes ti",
+    "before": "du dich dir ihr te tu tú vous",
     "negation": "not no never don't isn't aren't nicht kein keine nie ne pas jamais nunca jamás",
     "reported": "said says say called calls quote wrote claims sagte sagt schrieb dit disait écrit dijo dice escribió",
     "threat": "kill hurt destroy punish beat töten vernichten schlagen tuer frapper détruire matar golpear destruir",
 }
-CONTEXTS = ("target", "negation", "reported")
+#: What the context of a mark is made of, and the classes that bring each about.
+CONTEXTS = {"target": ("subject", "person", "before"), "negation": ("negation",), "reported": ("reported",)}
 SYMBOLS = ("other", *CLASSES, "insult")
 MARKS = [(kind, *flags) for kind in ("insult", "threat") for flags in product((0, 1), repeat=len(CONTEXTS))]
 
@@ -51,19 +57,38 @@ SHORT, LONG = 4, 12
 SUPPORT = 6
 #: How much likelier it must be in toxic texts than in others.
 RATIO = 20
+#: Log odds of every text if no label is known.
+UNKNOWN = -4.0
 
-Machine = dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], tuple | None]]
+#: By state and symbol, the next state and what is written.
+Machine = dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], tuple[str, ...]]]
 
 
-def remember(symbol: str) -> Machine:
-    """A transducer of two states that remembers one symbol."""
-    return {((state,), s): ((1 if s == symbol else state,), None) for state in (0, 1) for s in SYMBOLS}
+def remember(symbols: tuple[str, ...]) -> Machine:
+    """Remembers whether one of the symbols has come up."""
+    return {((state,), s): ((1 if s in symbols else state,), ()) for state in (0, 1) for s in SYMBOLS}
+
+
+def insults() -> Machine:
+    """Writes a mark for each insult."""
+    return {((), s): ((), ("insult",) if s == "insult" else ()) for s in SYMBOLS}
+
+
+def threats() -> Machine:
+    """Writes a mark for a verb of harm and the person after it ("kill you"), or
+    before it where the language puts it there ("dich töten")."""
+    idle, verb, person = (0,), (1,), (2,)
+    machine: Machine = {(state, s): (state, ()) for state in (idle, verb, person) for s in SYMBOLS}
+    machine[idle, "threat"] = verb, ()
+    machine[idle, "before"] = person, ()
+    machine[verb, "person"] = machine[verb, "before"] = machine[person, "threat"] = idle, ("threat",)
+    return machine
 
 
 def compose(one: Machine, other: Machine) -> Machine:
     """Both transducers side by side on the same words."""
     return {
-        ((*a, *b), s): ((*one[a, s][0], *other[b, s][0]), None)
+        ((*a, *b), s): ((*one[a, s][0], *other[b, s][0]), one[a, s][1] + other[b, s][1])
         for (a, s) in one
         for (b, t) in other
         if s == t
@@ -71,13 +96,8 @@ def compose(one: Machine, other: Machine) -> Machine:
 
 
 def grammar() -> Machine:
-    """The composed machine; insults and threats write their context."""
-    machine = remember(CONTEXTS[0])
-    for symbol in CONTEXTS[1:]:
-        machine = compose(machine, remember(symbol))
-    return {
-        (state, s): (after, (s, *after) if s in ("insult", "threat") else None) for (state, s), (after, _) in machine.items()
-    }
+    """The composed machine; its state begins with the context."""
+    return reduce(compose, [*map(remember, CONTEXTS.values()), insults(), threats()])
 
 
 def _beginnings(texts: list[bytes], labels: np.ndarray) -> list[bytes]:
@@ -144,15 +164,19 @@ class Grammar:
             if hit <= done:
                 continue
             first, last = np.searchsorted(clause, clause[hit]), np.searchsorted(clause, clause[hit], side="right")
-            state = (0,) * len(CONTEXTS)
+            state, written = (0,) * (len(CONTEXTS) + 1), []
             for at in range(first, last):
                 symbol = "insult" if insult[at] else self.listed.get(int(hashes[at]), "other")
-                state, mark = self.machine[state, symbol]
-                if mark:
-                    out[owner[at], MARKS.index(mark)] += 1
+                state, marks = self.machine[state, symbol]
+                written += marks
+            for kind in written:
+                out[owner[hit], MARKS.index((kind, *state[: len(CONTEXTS)]))] += 1
             done = last - 1
         return out
 
+    def fit_weights(self, texts: list[bytes], labels: np.ndarray) -> None:
+        self.weights = fit_logistic(_evidence(self.marks(texts)), labels, penalty=0.1)
+
     def scores(self, texts: list[bytes]) -> np.ndarray:
         return logistic(_evidence(self.marks(texts)), self.weights)
 
@@ -172,8 +196,9 @@ def fit_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
 
 
 def learn(texts: list[bytes], labels: np.ndarray) -> Grammar:
-    model = Grammar(_beginnings(texts, labels), np.zeros(len(MARKS) + 3))
-    model.weights = fit_logistic(_evidence(model.marks(texts)), labels, penalty=0.1)
+    model = Grammar(_beginnings(texts, labels), np.array([0.0] * (len(MARKS) + 2) + [UNKNOWN]))
+    if len(labels):
+        model.fit_weights(texts, labels)
     return model
 
 

@@ -56,13 +56,14 @@ def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(4)
     texts = ["\n".join(f"line {rng.randrange(6)}" for _ in range(rng.randrange(12))) for _ in range(60)] + ODD
     texts += ["one", "two\nlines", "two\nlines", "lines\ntwo", "two", "two\nlines\n", "twolines", "\n", "one\n", "\none", "one"]
+    texts += ["\r\n\r\n \t\r\n\r\nsome text\r\n", "\r\n\r\n \t\r\n\r\nother text\r\n"]
     seen, expected = set(), {}
     for doc, text in enumerate(texts, 1):
         lines = (text or "").split("\n")
         windows = [tuple(lines[i : i + 3]) for i in range(max(1, len(lines) - 2))]
         gone = set()
         for i, window in enumerate(windows):
-            if any(line.strip(" ") for line in window):
+            if any(line.strip(" \t\n\x0b\x0c\r") for line in window):
                 if window in seen:
                     gone |= {i, i + 1, i + 2}
                 seen.add(window)
@@ -169,3 +170,14 @@ def test_leaks_match_exact_containment(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(1, len(texts) + 1)) - {doc for doc, _ in expected}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_as_a_whole(spark):
+    texts = ["An oak, an elm.", "elm oak", "oaken elm", "oak\n\nELM!", "elm", None, "oak"]
+    items = [(1, "oak elm"), (2, "Elm"), (3, "elm elm"), (4, "oak!"), (5, "oak elm"), (6, "..."), (7, "an oak an elm")]
+    docs, benchmark = table(spark, texts), spark.createDataFrame(items, "item_id int, text string")
+    rows = find_leaks(docs, benchmark).collect()
+    found = [(1, 2), (1, 4), (1, 7), (2, 2), (2, 4), (3, 2), (4, 1), (4, 2), (4, 4), (4, 5), (5, 2), (7, 4)]
+    assert sorted((r.doc_id, r.item_id) for r in rows) == found
+    assert {(r.n_shingles, r.n_shared, r.containment) for r in rows} == {(1, 1, 1.0)}
+    assert [r.doc_id for r in without_leaks(docs, benchmark).collect()] == [6]

@@ -4,6 +4,7 @@ on rows that were not fitted."""
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from relevo.llm.chains import Chain, fit_chain
 from relevo.llm.line_quality import fit_line_model, quality_score
-from relevo.llm.personal_data import KINDS, added_spans, fit_chain_on, private_spans, train
+from relevo.llm.labels import hash_bound
+from relevo.llm.personal_data import KINDS, added_spans, marked, pattern_spans, private_spans, shape_chain
 from relevo.llm.quality_rules import COUNTS, fit_rules, judge, keep_good
-from relevo.llm.toxicity import MARKS, fit_grammar, learn, toxicity_score
+from relevo.llm.toxicity import MARKS, Grammar, fit_grammar, learn, toxicity_score
 from tests.llm.texts import ODD, prose, table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -118,7 +120,7 @@ def test_toxicity_learns_insults_and_their_context(spark):
 def plain_spans(text):
     found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
-        found += [("ip", *m.span())] * all(int(p) <= 255 for p in m[0].split("."))
+        found += [("ip", *m.span())] * all(int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split("."))
     for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
         digits = [int(c) for c in m[0] if c.isdigit()][::-1]
         total = sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
@@ -130,25 +132,97 @@ def plain_spans(text):
 
 def test_personal_data_keeps_pattern_matches_and_adds_others(spark):
     # All addresses and numbers are made up for this test.
-    samples = ["ann.lee@mail.example.com", "10.20.30.40", "4111 1111 1111 1111", "+1 (555) 010-2345", "+49 30 5550 1234", "999.1.1.1",
+    samples = ["1.1.1." + "0" * 5000, "ann.lee@mail.example.com", "10.20.30.40", "4111 1111 1111 1111", "+1 (555) 010-2345", "+49 30 5550 1234", "999.1.1.1",
                "a@b", "x@y.z@w.v", "é@a.b", "1234567890123", "1.2.3.4.5", "4111-1111-1111-1111+12345678901", "@a.b", "000.001.0255.1"]
     texts = [f"{prose(i, 8)} {samples[i % len(samples)]} {prose(i + 500, 8)}" for i in range(140)]
     texts += [" ".join(samples), "call 1 (555) 010-9876 today", *ODD]
     docs = table(spark, texts)
-    found = docs.select("doc_id", private_spans(F.col("text"), fit_chain_on(docs)).alias("f")).select("doc_id", "f.*").collect()
+    found = docs.select("doc_id", private_spans(F.col("text"), shape_chain()).alias("f")).select("doc_id", "f.*").collect()
     for r in found:
         base = plain_spans(texts[r.doc_id - 1] or "")
         assert r.base == ",".join(f"{k}:{a}:{b}" for k, a, b in base)
         assert [r[f"n_{k}"] for k in KINDS] == [sum(s[0] == k for s in base) for k in KINDS]
         assert set(filter(None, r.base.split(","))) <= set(r.spans.split(","))
-    assert {r.doc_id: r.spans for r in found}[142].startswith("phone:5:")
+    assert {r.doc_id: r.spans for r in found}[len(texts) - len(ODD)].startswith("phone:5:")
 
 
 def test_personal_data_is_seen_late_in_long_words():
     # All addresses and numbers are made up for this test.
-    texts = [f"{prose(i, 8)} {'x' * (i % 30)}{i}@mail.example.com {prose(i + 500, 8)} item {i} of 7" for i in range(100)]
-    chain = train(texts)
     for lead in (10, 100, 50_000):
         text = "write to " + "é" * lead + "@mail.example.com today"
-        assert added_spans([text], [[]], chain) == [[("email", 9, 9 + lead + 17)]]
-    assert added_spans(["@" * 200_000 + " " + "1@" * 100_000], [[]], chain)
+        assert added_spans([text], [[]], shape_chain()) == [[("email", 9, 9 + lead + 17)]]
+    begin = time.monotonic()
+    assert pattern_spans("0" * 200_000) == []
+    assert time.monotonic() - begin < 5
+    assert len(added_spans(["@" * 200_000 + " " + "1@" * 100_000], [[]], shape_chain())) == 1
+
+
+#: Invented lines that the chain hasn't seen, with marked spans.
+HELD_OUT = """
+please write to [email max@server7] now
+the old contact was [email info@example] in 2019
+his mobile is [phone 555 010 2299] since May
+call us at [phone (030) 5550-7711] on weekdays
+telephone [phone 0044 20 5550 9911] for orders
+dial [phone 555-010-3344] and ask
+ping [ip fe80::a00:27ff:fe4e:66a1] again
+card [card 4222.2222.2222.2222] expires soon
+pay with [card 5105/1051/0510/5100] here
+the parcel 884512 weighs 12.5 kg
+on 2023-11-05 at 08:15 it rained
+chapter 12 has 45 pages and 3 maps
+release 4.18.2 is out since 2021
+serial 9988776655443322 is engraved
+digest 9b0b3c6a43eb78aa99cbd7049c572391524f37a8 differs
+the flat costs 1 250 euros for 3 rooms
+between 1914 and 1918 about 20 000 000 died
+"""
+
+
+def test_shapes_find_spellings_that_patterns_miss():
+    lines = [marked(line) for line in HELD_OUT.strip().split("\n")]
+    texts, wanted = [t for t, _ in lines], {(i, s) for i, (_, spans) in enumerate(lines) for s in spans}
+    base = [pattern_spans(t) for t in texts]
+    found = {(i, s) for i, spans in enumerate(added_spans(texts, base, shape_chain())) for s in spans}
+    assert not any(base) and len(wanted) == 9
+    assert len(found & wanted) / len(found) >= 0.9 and len(found & wanted) / len(wanted) >= 0.7
+
+
+def test_sums_over_long_sequences_equal_short_steps(monkeypatch):
+    rng, lengths = np.random.default_rng(6), np.array([3, 1, 40, 17, 64])
+    features, chain = rng.normal(size=(lengths.sum(), 4)), Chain(rng.normal(size=(4, 3)), rng.normal(size=(3, 3)))
+    states = rng.integers(0, 3, len(features))
+    plain, fitted = chain.marginals(features, lengths), fit_chain(features, states, lengths, 3, rounds=20)
+    monkeypatch.setattr("relevo.llm.chains.LONG", 2)
+    assert np.allclose(chain.marginals(features, lengths), plain)
+    assert np.allclose(fit_chain(features, states, lengths, 3, rounds=20).weights, fitted.weights)
+
+
+def test_models_without_labels_or_words(spark):
+    docs, kind = table(spark, ["some text", None, "", "you blorp"]), "doc_id long, quality int, toxic int"
+    for docs_, labels in ((docs, []), (docs, [(2, 1, 1), (3, 0, 0)]), (docs.limit(0), [(1, 1, 1)])):
+        labels = spark.createDataFrame(labels, kind)
+        line_model, words = fit_line_model(docs_, labels), fit_grammar(docs_, labels)
+        scores = docs.select(quality_score(F.col("text"), line_model), toxicity_score(F.col("text"), words)).collect()
+        assert all(0 <= q <= 1 and 0 <= t <= 1 for q, t in scores)
+    assert all(t < 0.3 for _, t in docs.select(F.lit(1), toxicity_score(F.col("text"), learn([], np.array([])))).collect())
+
+
+@pytest.mark.parametrize("rows,of", [(6000, 100), (6000, 10**5), (6000, 10**11), (3000, 10**15)])
+def test_sample_keeps_its_size_for_any_number_of_rows(rows, of):
+    share = (hash_bound(rows, of) + 2**63) / 2**64
+    assert share * of == pytest.approx(min(rows, of), rel=1e-3)
+
+
+def test_contexts_of_insults_and_threats():
+    # "blorp" stands for an insult; all clauses are made up for this test.
+    toxic = ["You are a blorp", "I will kill you", "he is a blorp", "we shall hurt him"]
+    harmless = ["Never kill them, he said", "blorp was what they said", "no blorp", "he likes to beat the eggs"]
+    model = Grammar([b"blorp"], np.zeros(0))
+    kinds = lambda text: [MARKS[k] for k in np.flatnonzero(model.marks([text.encode()])[0])]
+    assert [kinds(t) for t in toxic] == [[("insult", 1, 0, 0)], [("threat", 1, 0, 0)]] * 2
+    assert [kinds(t) for t in harmless] == [[("threat", 1, 1, 1)], [("insult", 1, 0, 1)], [("insult", 0, 1, 0)], []]
+    assert kinds("ich werde dich töten") == [("threat", 1, 0, 0)]
+    texts = [f"{prose(i, 30)}. {(toxic + harmless)[i % 8]}.".encode() for i in range(400)]
+    model.fit_weights(texts, np.array([int(i % 8 < 4) for i in range(400)]))
+    assert min(model.scores([t.encode() for t in toxic])) > 0.7 > 0.3 > max(model.scores([t.encode() for t in harmless]))
