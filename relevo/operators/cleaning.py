@@ -83,6 +83,15 @@ def map_words(df: DataFrame, columns: dict, word_map: DataFrame) -> DataFrame:
     return mapped.withColumns({name: F.array_join(name, " ") for name in columns})
 
 
+def clean_cells(df: DataFrame, columns: dict, fixes: DataFrame, word_map: DataFrame) -> DataFrame:
+    """Add each text column of ``columns`` after the phrase dictionary and all of
+    :func:`clean`."""
+    for name, text in columns.items():
+        df = correct_phrases(df.withColumn(f"_{name}", text), f"_{name}", fixes, out=f"_{name}", flag=None)
+    cleaned = clean(df, {name: F.col(f"_{name}") for name in columns}, word_map)
+    return cleaned.drop(*[f"_{name}" for name in columns])
+
+
 def clean(df: DataFrame, columns: dict, word_map: DataFrame, units_boundary: bool = True) -> DataFrame:
     """Add each text column of ``columns`` after normalisation, unit spelling,
     number words and the word map, in order."""

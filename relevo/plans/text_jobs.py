@@ -274,13 +274,17 @@ def lemmatize(spark: SparkSession, root: str) -> DataFrame:
     """Treebank tokens of lower-cased phrases and titles mapped to lemmas
     through the lexicon; stop words and order are kept."""
     t = Tables(spark, root)
-    tokens = t.pairs.select(
-        "id",
-        treebank_tokens(F.lower(tx.empty_if_null("search_term"))).alias("q_lemmas"),
-        treebank_tokens(F.lower(tx.empty_if_null("product_title"))).alias("t_lemmas"),
-    )
-    out = cleaning.replace_tokens(tokens, ["q_lemmas", "t_lemmas"], t.lemma_lexicon, "token", "lemma")
-    return out.withColumns({"q_text": F.array_join("q_lemmas", " "), "t_text": F.array_join("t_lemmas", " ")})
+    texts = t.pairs.select("id", F.col("search_term").alias("q"), F.col("product_title").alias("t"))
+    return lemma_lists(texts, "id", ("q", "t"), t.lemma_lexicon)
+
+
+def lemma_lists(texts: DataFrame, key: str, fields: tuple, lexicon: DataFrame) -> DataFrame:
+    """(key, <field>_lemmas.., <field>_text..): the lemmas of each field of ``texts`` as a
+    list and joined by spaces."""
+    lists = [f"{f}_lemmas" for f in fields]
+    tokens = texts.select(key, *[treebank_tokens(F.lower(tx.empty_if_null(f))).alias(c) for f, c in zip(fields, lists)])
+    out = cleaning.replace_tokens(tokens, lists, lexicon, "token", "lemma")
+    return out.withColumns({f"{f}_text": F.array_join(c, " ") for f, c in zip(fields, lists)})
 
 
 # Query segmentation as one SQL expression: walk the query tokens with an

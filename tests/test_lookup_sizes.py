@@ -3,10 +3,10 @@
 import pytest
 
 from relevo.operators import joins
-from relevo.plans import pipeline_jobs, text_jobs
+from relevo.plans import prepared, text_jobs
 
 
-@pytest.mark.parametrize("job", [text_jobs.map_words, text_jobs.lemmatize, pipeline_jobs.clean_text])
+@pytest.mark.parametrize("job", [text_jobs.map_words, text_jobs.lemmatize, prepared.clean_text])
 def test_large_lookup_tables_are_joined(spark, odd, monkeypatch, job):
     small = sorted(map(repr, job(spark, odd).collect()))
     monkeypatch.setattr(joins, "SMALL_ROWS", 0)

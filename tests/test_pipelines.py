@@ -60,13 +60,13 @@ def test_nmf_beats_rank_one(spark):
 def test_feature_families_reuse_and_refresh(spark, sf0001):
     from relevo.plans import pipeline_jobs as plj
 
-    fams = ["set_similarity", "strings"]
+    fams = ["distance", "seq"]
     first = {r.family: r.recomputed for r in plj.refresh_feature_families(spark, sf0001, families=fams).collect()}
     again = {r.family: r.recomputed for r in plj.refresh_feature_families(spark, sf0001, families=fams).collect()}
     named = {r.family: r.recomputed for r in plj.refresh_feature_families(
-        spark, sf0001, refresh=("strings",), families=fams).collect()}
-    assert again == {"set_similarity": False, "strings": False}
-    assert named == {"set_similarity": False, "strings": True}
+        spark, sf0001, refresh=("seq",), families=fams).collect()}
+    assert again == {"distance": False, "seq": False}
+    assert named == {"distance": False, "seq": True}
     assert set(first) == set(fams)
     matrix = plj.generate_feature_matrix(spark, sf0001, families=fams)
     assert matrix.count() == matrix.select("id").distinct().count()

@@ -69,15 +69,30 @@ def test_new_labels_and_pairs_are_taken_up(spark, sf0001, tmp_path):
     judged = pq.read_table(f"{sf0001}/judged_pairs.parquet")
     pq.write_table(judged.slice(0, len(judged) // 2), f"{grown}/judged_pairs.parquet")
     upsert_relevance_labels(spark, grown).count()
-    fewer = generate_feature_matrix(spark, grown, families=["set_similarity"]).count()
+    fewer = generate_feature_matrix(spark, grown, families=["distance"]).count()
     pq.write_table(judged, f"{grown}/judged_pairs.parquet")
     spark.catalog.refreshByPath(grown)
     fresh = copied(grown, tmp_path / "fresh")
     ids = lambda df: {r.id for r in df.collect()}
     assert ids(upsert_relevance_labels(spark, grown)) == ids(upsert_relevance_labels(spark, fresh))
-    matrix = generate_feature_matrix(spark, grown, families=["set_similarity"])
+    matrix = generate_feature_matrix(spark, grown, families=["distance"])
     assert matrix.count() > fewer
-    assert rows(matrix) == rows(generate_feature_matrix(spark, fresh, families=["set_similarity"]))
+    assert rows(matrix) == rows(generate_feature_matrix(spark, fresh, families=["distance"]))
+
+
+def test_changed_texts_give_the_matrix_of_a_fresh_folder(spark, sf0001, tmp_path):
+    families = ["distance", "rfrin", "brand"]
+    changed = copied(sf0001, tmp_path / "changed")
+    before = rows(generate_feature_matrix(spark, changed, families=families))
+    for name, column in (("judged_pairs", "product_title"), ("product_descriptions", "product_description"), ("product_attributes", "value")):
+        table = pq.read_table(f"{changed}/{name}.parquet")
+        at = table.column_names.index(column)
+        pq.write_table(table.set_column(at, column, table[column].take(list(range(len(table)))[::-1])), f"{changed}/{name}.parquet")
+        spark.catalog.refreshByPath(changed)
+        after = rows(generate_feature_matrix(spark, changed, families=families))
+        assert after != before
+        before = after
+    assert after == rows(generate_feature_matrix(spark, copied(changed, tmp_path / "fresh_texts"), families=families))
 
 
 def test_blank_phrases_seen_in_training_become_empty(spark, sf0001, tmp_path):
