@@ -1,6 +1,6 @@
 """Scoring unlabelled pairs as they arrive, restartable without duplicates.
 
-A ridge model is fitted once on the valid labelled pairs and stored as a
+A ridge model is fitted once for each state of the labelled pairs and stored as a
 coefficient table.  The stream reads that table once when it starts and
 turns it into a plain column expression, so scoring a micro-batch is one
 projection over the compact pair features.
@@ -21,16 +21,17 @@ from relevo.operators import linear
 from relevo.operators import pair_features as pf
 from relevo.operators.design import FEATURES, design
 from relevo.session import table_path
-from relevo.sources.store import read_stored, source_key, stored_exists, write_table
-from relevo.sources.tables import UNJUDGED_PAIRS
+from relevo.sources.store import content_key, read_stored, source_key, stored_exists, write_table
+from relevo.sources.tables import UNJUDGED_PAIRS, Tables
 from relevo.streaming.judgments import _paths
 
 
 def fitted_ridge(spark: SparkSession, root: str, alpha: float = 0.5) -> DataFrame:
-    """The stored (feature, weight) table of the scoring model, fitting and
-    storing it first when it is missing.  The intercept is the row with
+    """The stored (feature, weight) table of the scoring model for the present labelled
+    pairs, fitted and stored first when it is missing.  The intercept is the row with
     feature '_intercept'."""
-    name = f"models/stream_ridge_{source_key(root)}"
+    labelled = Tables(spark, root).training
+    name = f"models/stream_ridge_{source_key(root)}_{content_key(labelled, *labelled.columns)}"
     if not stored_exists(spark, name):
         train, _ = design(spark, root)
         b, w = linear.ridge(linear.moments(train, FEATURES, "relevance")[None], alpha)
