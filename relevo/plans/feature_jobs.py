@@ -15,24 +15,26 @@ from pyspark.sql import functions as F
 from relevo.functions import text as tx
 from relevo.operators import catalog
 from relevo.operators import pair_features as pf
+from relevo.operators import word_features as wf
 from relevo.plans.search_reports import PAIRS_SQL
 from relevo.plans.text_jobs import _duck_ngrams, segment_words
-from relevo.operators.joins import skew_join
 from relevo.sources.tables import Tables
 
 
-def _fields(spark, root, with_description: bool) -> DataFrame:
+def _fields(spark, root) -> DataFrame:
+    pairs = Tables(spark, root).pairs.select("id", "split", "product_uid", "search_term", "product_title")
+    return pf.with_field_tokens(pairs, {"q": "search_term", "t": "product_title"})
+
+
+def _measured(spark, root, measure) -> DataFrame:
+    """(id, values): ``measure`` of the words of phrase, title and description.  Pairs meet
+    their description product by product, so it isn't copied to each of them."""
     t = Tables(spark, root)
-    pairs = t.pairs.select("id", "split", "product_uid", "search_term", "product_title")
-    if not with_description:
-        return pf.with_field_tokens(pairs, {"q": "search_term", "t": "product_title"})
-    # A description's n-grams are built once per product, then joined to its
-    # pairs (salting the hot products), instead of once per pair.
-    products = pf.with_field_tokens(catalog.product_descriptions(t.descriptions), {"d": "description"})
-    with_d = skew_join(pairs, products.drop("description"), "product_uid", "left")
-    empty = F.array().cast("array<string>")
-    with_d = with_d.withColumns({f"d{n}": F.coalesce(f"d{n}", empty) for n in (1, 2, 3)})
-    return pf.with_field_tokens(with_d, {"q": "search_term", "t": "product_title"})
+    pairs = t.pairs.select("id", "product_uid", tx.ws_tokens("search_term").alias("q"), tx.ws_tokens("product_title").alias("t"))
+    descriptions = catalog.product_descriptions(t.descriptions)
+    none = F.array().cast("array<string>")
+    products = descriptions.select("product_uid", tx.ws_tokens("description").alias("d"), none.alias("b"))
+    return wf.pair_values(wf.product_blocks(pairs, products), measure)
 
 
 # ---- SQL pieces for DuckDB -------------------------------------------------
@@ -68,7 +70,7 @@ FROM ({FIELDS_SQL})
 
 def token_stats(spark: SparkSession, root: str) -> DataFrame:
     """Length, distinct length and their ratio of the q and t n-gram lists."""
-    df = _fields(spark, root, False)
+    df = _fields(spark, root)
     items = []
     for field in ("q", "t"):
         for n in (1, 2, 3):
@@ -92,7 +94,7 @@ TOKEN_STATS_SQL = "WITH g AS (" + GRAMS_SQL + ")\n" + "\nUNION ALL\n".join(
 
 def digit_stats(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of all-digit tokens of the phrase and the title."""
-    df = _fields(spark, root, False)
+    df = _fields(spark, root)
     items = []
     for field in ("q", "t"):
         tok = F.col(f"{field}1")
@@ -110,22 +112,27 @@ SELECT id, 'q' AS field, CAST(qd AS INTEGER) AS digits, """ + _dk_ratio("qd", "l
 UNION ALL
 SELECT id, 't', CAST(td AS INTEGER), """ + _dk_ratio("td", "len(t1)") + " FROM c"
 
+ORDER_NAMES = {n: name for name, n in wf.ORDERS.items()}
 ORDERED_PAIRS = (("q", "t"), ("q", "d"), ("t", "q"), ("t", "d"), ("d", "q"), ("d", "t"))
 
 
+OVERLAPS = [(a, b, n) for a, b in ORDERED_PAIRS for n in (1, 2)]
+
+
+def _overlaps(fields: wf.Fields) -> list[float]:
+    grams = [(fields[a][ORDER_NAMES[n]], fields[b][ORDER_NAMES[n]]) for a, b, n in OVERLAPS]
+    return [v for a, b in grams for v in (len(a.found_in(b)), wf.ratio(len(a.found_in(b)), len(a)))]
+
+
 def overlap(spark: SparkSession, root: str) -> DataFrame:
     """For the six ordered field pairs and n = 1, 2: positions of a's list
     whose entry occurs in b's list (repeats counted), and that over len(a)."""
-    df = _fields(spark, root, True)
-    items = []
-    for a, b in ORDERED_PAIRS:
-        for n in (1, 2):
-            cnt = tx.count_in(f"{a}{n}", f"{b}{n}")
-            items.append(F.struct(
-                F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(n).alias("n"), cnt.alias("count"),
-                tx.safe_ratio(cnt, F.size(f"{a}{n}")).alias("ratio"),
-            ))
-    return df.select("id", F.inline(F.array(*items)))
+    value = F.col("values")
+    rows = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(n).alias("n"), value[2 * i].cast("int").alias("count"), value[2 * i + 1].alias("ratio"))
+        for i, (a, b, n) in enumerate(OVERLAPS)
+    ]
+    return _measured(spark, root, _overlaps).select("id", F.inline(F.array(*rows)))
 
 
 OVERLAP_SQL = "WITH g AS (" + GRAMS_SQL + ")\n" + "\nUNION ALL\n".join(
@@ -135,20 +142,26 @@ OVERLAP_SQL = "WITH g AS (" + GRAMS_SQL + ")\n" + "\nUNION ALL\n".join(
 )
 
 
+QUERY_RATIOS = [(a, n) for a in ("t", "d") for n in (1, 2)]
+
+
+def _query_ratios(fields: wf.Fields) -> list[float]:
+    out = []
+    for a, n in QUERY_RATIOS:
+        text, query = fields[a][ORDER_NAMES[n]], fields["q"][ORDER_NAMES[n]]
+        found = len(text.found_in(query))
+        out += [wf.ratio(found, len(query)), wf.ratio(found, len(query.found_in(text)))]
+    return out
+
+
 def query_overlap_ratios(spark: SparkSession, root: str) -> DataFrame:
     """ov(a, q) / len(q) and ov(a, q) / ov(q, a) for a in t, d and n = 1, 2."""
-    df = _fields(spark, root, True)
-    items = []
-    for a in ("t", "d"):
-        for n in (1, 2):
-            ov_aq = tx.count_in(f"{a}{n}", f"q{n}")
-            ov_qa = tx.count_in(f"q{n}", f"{a}{n}")
-            items.append(F.struct(
-                F.lit(a).alias("a"), F.lit(n).alias("n"),
-                tx.safe_ratio(ov_aq, F.size(f"q{n}")).alias("by_query_len"),
-                tx.safe_ratio(ov_aq, ov_qa).alias("by_reverse"),
-            ))
-    return df.select("id", F.inline(F.array(*items)))
+    value = F.col("values")
+    rows = [
+        F.struct(F.lit(a).alias("a"), F.lit(n).alias("n"), value[2 * i].alias("by_query_len"), value[2 * i + 1].alias("by_reverse"))
+        for i, (a, n) in enumerate(QUERY_RATIOS)
+    ]
+    return _measured(spark, root, _query_ratios).select("id", F.inline(F.array(*rows)))
 
 
 QUERY_OVERLAP_RATIOS_SQL = "WITH g AS (" + GRAMS_SQL + ")\n" + "\nUNION ALL\n".join(
@@ -166,7 +179,7 @@ POSITION_COLUMNS = (
 def position_stats(spark: SparkSession, root: str) -> DataFrame:
     """Summary of the 1-based positions, in a's list, of entries found in
     b's list, for (q, t) and (t, q) and n = 1, 2."""
-    df = _fields(spark, root, False)
+    df = _fields(spark, root)
     staged = df.select(
         "id", *[F.col(c) for c in ("q1", "q2", "t1", "t2")],
         *[pf.positions_found(f"{a}{n}", f"{b}{n}").alias(f"p_{a}{b}{n}") for a, b in (("q", "t"), ("t", "q")) for n in (1, 2)],
@@ -209,7 +222,7 @@ POSITION_STATS_SQL = "WITH g AS (" + GRAMS_SQL + ")\n" + "\nUNION ALL\n".join(
 
 def set_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard and Dice similarity of the phrase and title bigram sets."""
-    df = _fields(spark, root, False)
+    df = _fields(spark, root)
     return df.select("id", pf.jaccard("q2", "t2").alias("jaccard"), pf.dice("q2", "t2").alias("dice"))
 
 
@@ -224,26 +237,12 @@ SELECT id, {_dk_ratio('i', 'u')} AS jaccard, {_dk_ratio('2.0 * i', 'z')} AS dice
 def phrase_count(spark: SparkSession, root: str) -> DataFrame:
     """Non-overlapping occurrences of the joined phrase n-grams in the joined
     title or description n-grams, and of the phrase's last n-gram alone."""
-    t = Tables(spark, root)
-    # A description's lines are joined once per product, not once per pair.
-    products = pf.with_field_tokens(catalog.product_descriptions(t.descriptions), {"d": "description"})
-    lines = products.select("product_uid", *[F.array_join(f"d{n}", " ").alias(f"d{n}_line") for n in (1, 2, 3)])
-    pairs = pf.with_field_tokens(t.pairs.select("id", "product_uid", "search_term", "product_title"),
-                                 {"q": "search_term", "t": "product_title"})
-    pairs = pairs.withColumns({f"{c}{n}_line": F.array_join(f"{c}{n}", " ") for c in ("q", "t") for n in (1, 2, 3)})
-    df = skew_join(pairs, lines, "product_uid", "left")
-    items = []
-    for b in ("t", "d"):
-        for n in (1, 2, 3):
-            q_str = F.col(f"q{n}_line")
-            b_str = F.coalesce(f"{b}{n}_line", F.lit(""))
-            last = F.coalesce(F.try_element_at(F.col(f"q{n}"), F.lit(-1)), F.lit(""))
-            items.append(F.struct(
-                F.lit(b).alias("b"), F.lit(n).alias("n"),
-                tx.substring_count(q_str, b_str).alias("count"),
-                tx.substring_count(last, b_str).alias("last_count"),
-            ))
-    return df.select("id", F.inline(F.array(*items)))
+    value, kinds = F.col("values"), [(b, n) for b in ("t", "d") for n in (1, 2, 3)]
+    rows = [
+        F.struct(F.lit(b).alias("b"), F.lit(n).alias("n"), value[i].cast("int").alias("count"), value[i + len(kinds)].cast("int").alias("last_count"))
+        for i, (b, n) in enumerate(kinds)
+    ]
+    return _measured(spark, root, wf.phrase_counts).select("id", F.inline(F.array(*rows)))
 
 
 def _dk_subcount(needle: str, hay: str) -> str:
