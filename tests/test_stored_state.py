@@ -113,7 +113,7 @@ def test_units_end_at_any_letter(spark, text, expected):
 def test_stems_of_published_examples_and_long_runs():
     words = {"caresses": "caress", "ponies": "poni", "happy": "happi", "sky": "sky", "relational": "relat", "toy": "toi", "syzygy": "syzygi"}
     for word, stem in words.items():
-        assert porter.stem(word) in (stem, word), word
+        assert porter.stem(word) == stem, word
     assert porter.stem("y" * 5000)
 
 
