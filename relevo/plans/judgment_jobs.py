@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relevo.operators import evaluation as ev
 from relevo.operators import judgments as jg
+from relevo.operators.rater_offsets import adjusted_labels
 from relevo.session import shared_dir
 from relevo.sources.store import named, read_stored, stored_exists, write_table
 from relevo.sources.tables import Tables
@@ -47,6 +49,13 @@ FROM o GROUP BY rater_id
 """
 
 
+def rater_adjusted_labels(spark: SparkSession, root: str, penalty: float = 5.0) -> DataFrame:
+    """Per pair of the new round a label that doesn't depend on how strict its raters are,
+    beside the plain mean.  A larger ``penalty`` trusts offsets of rare raters less."""
+    labels = adjusted_labels(jg.counted_grades(Tables(spark, root).judgments), penalty)
+    return labels.select("id", "grades", "mean_score", ev.clip("value").alias("relevance"))
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Daily arrival volume, first arrivals, late events and largest delay."""
     return jg.late_arrival_report(Tables(spark, root).judgments)
