@@ -86,22 +86,6 @@ def grid_search(spark: SparkSession, root: str, grid=GRID, folds: int = 2, seed:
     return out.withColumn("best", F.col("alpha") == F.lit(best))
 
 
-def kfold_cv_report(spark: SparkSession, root: str, k: int = 4, alpha: float = 0.5, seed: int = 2016) -> DataFrame:
-    """Shuffled k-fold RMSE of ridge on the labelled pairs: one row per fold
-    and fold -1 with the plain mean.  Fold models come from subtracting each
-    fold's moments from the total, so the data is read twice in all."""
-    train, _ = design(spark, root)
-    train = ev.assign_folds(train, k, seed)
-    parts = linear.moments(train, FEATURES, "relevance", by="fold")
-    whole = linear.total(parts)
-    models = {("m", f): linear.ridge(whole - parts[f], alpha) for f in parts}
-    scores = _fold_rmse(train, models)
-    counts = {f: int(parts[f].n) for f in parts}
-    rows = [(int(f), counts[f], scores[("m", f)]) for f in sorted(parts)]
-    rows.append((-1, sum(counts.values()), float(np.mean([r[2] for r in rows]))))
-    return spark.createDataFrame(rows, "fold int, n bigint, rmse double")
-
-
 def random_forest(spark: SparkSession, root: str, num_trees: int = 500) -> DataFrame:
     """Regression forest: 500 trees of depth 10, 5 features per split,
     bootstrap rows, seed 2016."""

@@ -69,9 +69,6 @@ def test_cross_validation_equals_refitting(spark, sf0001, rows):
             out.append((f, int((fold == f).sum()), float(np.sqrt(np.mean((p - y[fold == f]) ** 2)))))
         return out
 
-    found = {r.fold: (r.n, r.rmse) for r in model_jobs.kfold_cv_report(spark, sf0001).collect()}
-    expected = errors(4, 2016, 0.5)
-    assert found == {f: (n, pytest.approx(e)) for f, n, e in [*expected, (-1, len(y), np.mean([e for *_, e in expected]))]}
     grid = model_jobs.grid_search(spark, sf0001, grid=(0.001, 1.0, 50.0)).collect()
     scores = {a: np.mean([e for *_, e in errors(2, 11, a)]) for a in (0.001, 1.0, 50.0)}
     assert {r.alpha: r.cv_rmse for r in grid} == pytest.approx(scores)
