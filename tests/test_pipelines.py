@@ -22,7 +22,7 @@ def test_library_resumes_without_refit(spark, sf0001):
 
 
 def test_submission_covers_every_unlabelled_pair(spark, sf0001):
-    out = sub.fit_blend_submission(spark, sf0001, models=("ridge_0.5", "ridge_2", "lasso_0.001"))
+    out = sub.fit_blend_submission(spark, sf0001, models=("ridge_0.5", "all_texts_10", "lasso_0.001"))
     ids = spark.read.parquet(f"{sf0001}/unjudged_pairs.parquet").select("id").distinct()
     assert out.count() == ids.count() == out.select("id").distinct().count()
     assert out.join(ids, "id", "left_anti").count() == 0
