@@ -2,7 +2,7 @@
 
 Training rows are the valid labelled pairs; every job scores the
 unlabelled pairs and clips predictions into [1, 3].  Linear models are
-solved exactly from one distributed aggregate; forests use MLlib.
+solved exactly from one distributed aggregate.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def random_forest(spark: SparkSession, root: str, num_trees: int = 500) -> DataF
     bootstrap rows, seed 2016."""
     train, test = design(spark, root)
     model = trees.forest(train, num_trees=num_trees)
-    return model.transform(trees.assemble(test)).select("id", ev.checked("prediction").alias("prediction"))
+    return predict(model.trees, test).select("id", ev.clip("raw").alias("prediction"))
 
 
 def feature_importance(spark: SparkSession, root: str, num_trees: int = 500) -> DataFrame:
