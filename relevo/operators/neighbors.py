@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Rows of either side in one task's comparison.
 BLOCK_ROWS = 20_000
-QUERIES_AT_ONCE = 256
+QUERIES_AT_ONCE = 64
 
 
 def _in_blocks(df: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -25,7 +25,8 @@ def neighbor_means(train: DataFrame, test: DataFrame, features: list, k: int, la
 
     Rows of ``test`` with equal features are searched once.  Of ``train`` rows
     with equal features only the ``k`` smallest ids can ever be chosen.  Each
-    task compares one block of both sides, whatever the size of the tables.
+    task compares one block of both sides, whatever the size of the tables, and
+    returns numbers in place of the searched features, which keeps it small.
     """
     features = list(features)
     test = test.select("id", *[F.col(f).cast("double").alias(f) for f in features])
@@ -35,9 +36,10 @@ def neighbor_means(train: DataFrame, test: DataFrame, features: list, k: int, la
         .withColumn("_place", F.row_number().over(same)).filter(F.col("_place") <= k).drop("_place")
     )
     known, known_blocks = _in_blocks(eligible, "_known")
-    asked, asked_blocks = _in_blocks(test.select(*features).distinct(), "_asked")
+    numbered = test.select(*features).distinct().withColumn("_row", F.monotonically_increasing_id())
+    searched, asked_blocks = _in_blocks(numbered, "_asked")
     known = known.withColumn("_asked", F.explode(F.sequence(F.lit(0), F.lit(asked_blocks - 1)).cast("array<bigint>")))
-    asked = asked.withColumn("_known", F.explode(F.sequence(F.lit(0), F.lit(known_blocks - 1)).cast("array<bigint>")))
+    asked = searched.withColumn("_known", F.explode(F.sequence(F.lit(0), F.lit(known_blocks - 1)).cast("array<bigint>")))
 
     def nearest(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
@@ -47,18 +49,16 @@ def neighbor_means(train: DataFrame, test: DataFrame, features: list, k: int, la
             q = queries[features].iloc[start:start + QUERIES_AT_ONCE]
             distance = sum(np.abs(q[f].to_numpy()[:, None] - x[None, :, j]) for j, f in enumerate(features))
             chosen = np.argsort(distance, axis=1, kind="stable")[:, :k]
-            part = q.loc[q.index.repeat(chosen.shape[1])].copy()
-            part["_distance"] = np.take_along_axis(distance, chosen, axis=1).ravel()
-            part["_id"], part["_y"] = ids[chosen.ravel()], y[chosen.ravel()]
-            found.append(part)
-        return pd.concat(found) if found else pd.DataFrame(columns=[*features, "_distance", "_id", "_y"])
+            found.append(pd.DataFrame({
+                "_row": queries["_row"].to_numpy()[start:start + QUERIES_AT_ONCE].repeat(chosen.shape[1]),
+                "_distance": np.take_along_axis(distance, chosen, axis=1).ravel(), "_id": ids[chosen.ravel()], "_y": y[chosen.ravel()]}))
+        return pd.concat(found) if found else pd.DataFrame(columns=["_row", "_distance", "_id", "_y"])
 
-    schema = ", ".join(f"`{f}` double" for f in features) + ", _distance double, _id long, _y double"
     blocks = ["_known", "_asked"]
-    candidates = asked.groupBy(*blocks).cogroup(known.groupBy(*blocks)).applyInPandas(nearest, schema)
-    closest = Window.partitionBy(*features).orderBy("_distance", "_id")
+    candidates = asked.groupBy(*blocks).cogroup(known.groupBy(*blocks)).applyInPandas(nearest, "_row long, _distance double, _id long, _y double")
+    closest = Window.partitionBy("_row").orderBy("_distance", "_id")
     means = (
         candidates.withColumn("_place", F.row_number().over(closest)).filter(F.col("_place") <= k)
-        .groupBy(*features).agg(F.avg("_y").alias("prediction"))
+        .groupBy("_row").agg(F.avg("_y").alias("prediction"))
     )
-    return test.join(means, features, "left").select("id", "prediction")
+    return test.join(searched.join(means, "_row"), features, "left").select("id", "prediction")

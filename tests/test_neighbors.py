@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from relevo.operators import neighbors
 from relevo.operators.design import FEATURES, design
@@ -29,6 +30,16 @@ def test_blocks_find_the_nearest_rows(spark, sf0001, monkeypatch):
     assert found == pytest.approx(by_hand(train.toPandas(), test.toPandas(), 9))
 
 
+def test_a_block_returns_four_numbers_for_each_neighbour(spark, sf0001, monkeypatch):
+    search, apply = [], PandasCogroupedOps.applyInPandas
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", lambda groups, f, schema: search.append(f) or apply(groups, f, schema))
+    train, test = (df.limit(50) for df in design(spark, sf0001))
+    neighbors.neighbor_means(train, test, FEATURES, 9)
+    queries, rows = test.toPandas().assign(_row=range(50)), train.toPandas().rename(columns={"relevance": "_y"})
+    found = search[0](queries, rows)
+    assert len(found) == 50 * 9 and found.memory_usage(index=False).sum() == 4 * 8 * len(found)
+
+
 def test_fewer_rows_than_neighbours(spark, sf0001):
     train, test = design(spark, sf0001)
     few = train.orderBy("id").limit(3)
