@@ -23,6 +23,10 @@ from relevo.session import shared_dir, table_path
 from relevo.sources.store import source_key
 from relevo.sources.tables import RATER_JUDGMENTS
 
+#: Bytes of new files in a micro-batch.  Each batch looks through what earlier ones stored,
+#: so many small batches would read it many times.
+BATCH_BYTES = 256 << 20
+
 
 def _paths(spark: SparkSession, root: str, name: str):
     """Output folder and checkpoint folder of one stream; both live in the
@@ -34,10 +38,10 @@ def _paths(spark: SparkSession, root: str, name: str):
 
 def judgment_stream(spark: SparkSession, root: str) -> DataFrame:
     """The raw feed as a stream: every ``rater_judgments*.parquet`` file or
-    folder of part files, one file per micro-batch."""
+    folder of part files, about BATCH_BYTES of them per micro-batch."""
     return (
         spark.readStream.schema(RATER_JUDGMENTS)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(root.rstrip("/") + "/rater_judgments*.parquet")
     )
 
@@ -59,7 +63,7 @@ def deduplicate(spark: SparkSession, root: str) -> str:
             first, last = batch.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
             earlier = batch.sparkSession.read.schema(stored).parquet(out)
             earlier = earlier.where((F.col("batch") != batch_id) & F.col("day").between(F.lit(first), F.lit(last)))
-            fresh = fresh.join(earlier.select("judgment_id"), "judgment_id", "left_anti")
+            fresh = fresh.join(earlier.select("judgment_id").hint("merge"), "judgment_id", "left_anti")
         fresh.write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
 
     query = (

@@ -8,7 +8,8 @@ projection over the compact pair features.
 Each micro-batch is written to its own folder ``batch=<id>``, overwriting
 it when a batch is replayed after a failure; ids already written by an
 earlier batch are dropped by an anti-join, so a pair arriving again after a
-restart is not scored twice.
+restart is not scored twice.  Stored ids are merged with the new ones, never
+broadcast, so what passes through the driver doesn't grow with the scores.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from relevo.operators.design import FEATURES, design
 from relevo.session import table_path
 from relevo.sources.store import content_key, read_stored, source_key, stored_exists, write_table
 from relevo.sources.tables import UNJUDGED_PAIRS, Tables
-from relevo.streaming.judgments import _paths
+from relevo.streaming.judgments import BATCH_BYTES, _paths
 
 
 def fitted_ridge(spark: SparkSession, root: str, alpha: float = 0.5) -> DataFrame:
@@ -42,10 +43,10 @@ def fitted_ridge(spark: SparkSession, root: str, alpha: float = 0.5) -> DataFram
 
 def pair_stream(spark: SparkSession, root: str) -> DataFrame:
     """Unlabelled pairs as a stream: every ``unjudged_pairs*.parquet`` file
-    or folder of part files, one file per micro-batch."""
+    or folder of part files, about BATCH_BYTES of them per micro-batch."""
     return (
         spark.readStream.schema(UNJUDGED_PAIRS)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(root.rstrip("/") + "/unjudged_pairs*.parquet")
     )
 
@@ -57,7 +58,7 @@ def _batch_writer(spark: SparkSession, name: str, score):
         fresh = batch.dropDuplicates(["id"])
         if batch_id:
             earlier = spark.read.option("basePath", out).parquet(out + "/batch=*").filter(F.col("batch") != batch_id)
-            fresh = fresh.join(earlier.select("id"), "id", "left_anti")
+            fresh = fresh.join(earlier.select("id").hint("merge"), "id", "left_anti")
         scored = score(fresh.withColumn("split", F.lit("test")))
         scored.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 

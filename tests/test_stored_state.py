@@ -16,6 +16,7 @@ from relevo.plans.catalog_jobs import enrich_pairs
 from relevo.plans.judgment_jobs import upsert_relevance_labels
 from relevo.plans.label_jobs import expand_queries
 from relevo.plans.pipeline_jobs import generate_feature_matrix
+from relevo.streaming import judgments, scoring
 from relevo.streaming.judgments import stream_judgment_means
 from relevo.streaming.scoring import stream_score_new_pairs
 
@@ -56,6 +57,28 @@ def test_pairs_stored_as_a_folder_are_scored(spark, sf0001, tmp_path):
     assert {r.id for r in stream_score_new_pairs(spark, folder).collect()} == {r.id for r in pairs.collect()}
 
 
+def test_small_files_share_a_batch_and_each_may_have_its_own(spark, sf0001, tmp_path, monkeypatch):
+    pairs = spark.read.parquet(f"{sf0001}/unjudged_pairs.parquet")
+    for name, size, batches in (("shared", scoring.BATCH_BYTES, 1), ("own", 1, 3)):
+        folder = copied(sf0001, tmp_path / name, {"unjudged_pairs.parquet"})
+        pairs.union(pairs.limit(50)).repartition(3).write.parquet(f"{folder}/unjudged_pairs.parquet")  # some pairs come again
+        monkeypatch.setattr(scoring, "BATCH_BYTES", size)
+        found = stream_score_new_pairs(spark, folder)
+        assert sorted(r.id for r in found.collect()) == sorted(r.id for r in pairs.collect())
+        assert len({os.path.dirname(f) for f in found.inputFiles()}) == batches
+
+
+def test_fresh_grades_are_merged_whatever_the_batches(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(judgments, "BATCH_BYTES", 1)
+    table, whole = "rater_judgments.parquet", rows(upsert_relevance_labels(spark, sf0001))
+    folder = copied(sf0001, tmp_path / "grades", {table})
+    events = spark.read.parquet(f"{sf0001}/{table}")
+    events.union(events.limit(50)).repartition(3).write.parquet(f"{folder}/{table}")
+    merged = upsert_relevance_labels(spark, folder)
+    assert rows(merged) == whole
+    assert rows(upsert_relevance_labels(spark, folder)) == whole
+
+
 def test_results_over_two_folders_stay_readable(spark, sf0001, tmp_path):
     first = enrich_pairs(spark, sf0001)
     before = first.count()
