@@ -7,14 +7,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of either side in one task's comparison.
-BLOCK_ROWS = 20_000
+# Labelled and searched rows in one task's comparison.  Each searched row returns as many
+# rows as it has neighbours, so there are fewer of them.
+BLOCK_ROWS, SEARCHED_ROWS = 20_000, 4_000
 QUERIES_AT_ONCE = 64
 
 
-def _in_blocks(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+def _in_blocks(df: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
     df = df.checkpoint()
-    blocks = 1 + df.count() // BLOCK_ROWS
+    blocks = 1 + df.count() // rows
     return df.withColumn(name, F.pmod(F.xxhash64(*df.columns), F.lit(blocks))), blocks
 
 
@@ -35,9 +36,9 @@ def neighbor_means(train: DataFrame, test: DataFrame, features: list, k: int, la
         train.select("id", F.col(label).cast("double").alias("_y"), *[F.col(f).cast("double").alias(f) for f in features])
         .withColumn("_place", F.row_number().over(same)).filter(F.col("_place") <= k).drop("_place")
     )
-    known, known_blocks = _in_blocks(eligible, "_known")
+    known, known_blocks = _in_blocks(eligible, "_known", BLOCK_ROWS)
     numbered = test.select(*features).distinct().withColumn("_row", F.monotonically_increasing_id())
-    searched, asked_blocks = _in_blocks(numbered, "_asked")
+    searched, asked_blocks = _in_blocks(numbered, "_asked", SEARCHED_ROWS)
     known = known.withColumn("_asked", F.explode(F.sequence(F.lit(0), F.lit(asked_blocks - 1)).cast("array<bigint>")))
     asked = searched.withColumn("_known", F.explode(F.sequence(F.lit(0), F.lit(known_blocks - 1)).cast("array<bigint>")))
 

@@ -30,6 +30,16 @@ def test_blocks_find_the_nearest_rows(spark, sf0001, monkeypatch):
     assert found == pytest.approx(by_hand(train.toPandas(), test.toPandas(), 9))
 
 
+def test_searched_rows_are_split_more_finely(spark, sf0001, monkeypatch):
+    sizes, apply = [], PandasCogroupedOps.applyInPandas
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", lambda groups, f, schema: sizes.append(groups._gd1._df.groupBy("_known", "_asked").count()) or apply(groups, f, schema))
+    monkeypatch.setattr(neighbors, "SEARCHED_ROWS", 20)
+    train, test = design(spark, sf0001)
+    found = predictions(neighbors.neighbor_means(train, test, FEATURES, 9))
+    assert found == pytest.approx(by_hand(train.toPandas(), test.toPandas(), 9))
+    assert max(r["count"] for r in sizes[0].collect()) < 60
+
+
 def test_a_block_returns_four_numbers_for_each_neighbour(spark, sf0001, monkeypatch):
     search, apply = [], PandasCogroupedOps.applyInPandas
     monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", lambda groups, f, schema: search.append(f) or apply(groups, f, schema))
