@@ -102,14 +102,15 @@ def upsert_relevance_labels(spark: SparkSession, root: str, table: str = "releva
     Pairs with fresh grades take the fresh mean ('new'); others keep what an
     earlier round gave them, or else their label ('old').  The merge replaces
     rows by id, so running it again with the same grades leaves the table
-    unchanged, and labels that came since are taken up.
+    unchanged, and labels that came since are taken up.  Ids are merged in sorted order,
+    never broadcast.
     """
     shared_dir(spark)
     t = Tables(spark, root)
     known = t.pairs.select("id")
     fresh = (
         stream_judgment_means(spark, root)
-        .join(known, "id", "left_semi")
+        .join(known.hint("merge"), "id", "left_semi")
         .select("id", F.col("mean_score").alias("relevance"), F.lit("new").alias("source"),
                 F.col("grades").alias("n_new"))
     )
@@ -117,8 +118,8 @@ def upsert_relevance_labels(spark: SparkSession, root: str, table: str = "releva
     base = t.training.select("id", "relevance", F.lit("old").alias("source"), F.lit(0).cast("long").alias("n_new"))
     if stored_exists(spark, name):
         graded = read_stored(spark, name).where("source = 'new'")
-        base = base.join(graded.select("id"), "id", "left_anti").unionByName(graded)
-    merged = base.join(fresh.select("id"), "id", "left_anti").unionByName(fresh)
+        base = base.join(graded.select("id").hint("merge"), "id", "left_anti").unionByName(graded)
+    merged = base.join(fresh.select("id").hint("merge"), "id", "left_anti").unionByName(fresh)
     return write_table(merged, name, key="id")
 
 

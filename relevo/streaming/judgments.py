@@ -64,7 +64,7 @@ def deduplicate(spark: SparkSession, root: str) -> str:
             earlier = batch.sparkSession.read.schema(stored).parquet(out)
             earlier = earlier.where((F.col("batch") != batch_id) & F.col("day").between(F.lit(first), F.lit(last)))
             fresh = fresh.join(earlier.select("judgment_id").hint("merge"), "judgment_id", "left_anti")
-        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
+        fresh.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
 
     query = (
         judgment_stream(spark, root).writeStream.foreachBatch(write)
